@@ -59,8 +59,8 @@ def contract_integrity_violations(contracts: DataFrame, months: DataFrame) -> Da
 def cascade_delete(contracts: DataFrame, months: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove the contracts in ``ids`` (one column ``contract_id``) and all their month rows."""
     gone = ids.select("contract_id").distinct()
-    return (contracts.join(gone, "contract_id", "left_anti"),
-            months.join(gone, "contract_id", "left_anti"))
+    return (contracts.join(gone, "contract_id", "left_anti").select(*contracts.columns),
+            months.join(gone, "contract_id", "left_anti").select(*months.columns))
 
 
 def monthly_quantity_totals(contracts: DataFrame, months: DataFrame) -> DataFrame:
