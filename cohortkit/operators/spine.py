@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.months import month_label, month_sequence, month_start
 
-_ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+
+def _one_month():
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def spine_dates(bounds: DataFrame, start: str = "start", end: str = "end") -> DataFrame:
@@ -27,7 +30,7 @@ def spine_dates(bounds: DataFrame, start: str = "start", end: str = "end") -> Da
     return cohorts.select(
         *carry,
         "cohort_d",
-        F.posexplode(F.sequence(F.col("cohort_d"), F.col("_end"), _ONE_MONTH)).alias("age", "month_d"),
+        F.posexplode(F.sequence(F.col("cohort_d"), F.col("_end"), _one_month())).alias("age", "month_d"),
     ).select(*carry, "cohort_d", "month_d", F.col("age").cast("int").alias("age"))
 
 

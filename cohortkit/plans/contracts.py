@@ -11,7 +11,10 @@ from cohortkit.operators.joins import nest_history
 from cohortkit.sources.storage import run_folder, write_table
 from cohortkit.sources.tables import Tables
 
-_ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+
+def _one_month():
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def contract_history(contracts: DataFrame, months: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def contract_quantity_movements(months: DataFrame) -> DataFrame:
     )
     ranges = months.groupBy("contract_id").agg(F.min("period").alias("s"), F.max("period").alias("e"))
     covered = ranges.select(
-        F.explode(F.sequence(F.trunc("s", "month"), F.add_months(F.trunc("e", "month"), 1), _ONE_MONTH))
+        F.explode(F.sequence(F.trunc("s", "month"), F.add_months(F.trunc("e", "month"), 1), _one_month()))
         .alias("period")).distinct()
     out = covered.join(moves, "period", "left")
     return out.select(

@@ -13,6 +13,7 @@ is already partitioned by export, so it adds no further exchange of grid data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,8 +166,10 @@ def sheet_problems(grids: DataFrame) -> DataFrame:
 class SheetLoad:
     """The rows one set of exports loads: its contract records and their month cells.
 
-    Built from one deduplication shuffle; ``layout`` is cached by the caller
-    when several outputs are needed.
+    Everything derives from the column-level frame (one row per export
+    column, holding that column's cells), built after the single
+    deduplication shuffle. ``persist`` keeps that frame for jobs that read it
+    several times; ``release`` frees it.
     """
 
     def __init__(self, grids: DataFrame):
@@ -174,32 +177,41 @@ class SheetLoad:
         self.columns = export_columns(self.exports)
         self.layout = export_layout(self.columns)
 
+    def persist(self) -> SheetLoad:
+        self.columns = self.columns.persist(StorageLevel.MEMORY_AND_DISK)
+        self.layout = export_layout(self.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        self.layout.unpersist()
+        self.columns.unpersist()
+
     def valid(self) -> DataFrame:
         return self.layout.where(F.size("problems") == 0)
 
     def records(self, layout: DataFrame | None = None) -> DataFrame:
         """One row per record of the exports in ``layout`` (valid ones by default).
 
-        Attribute cells are picked from the export's grid by column position,
-        so no join across cells is needed. ``status_text`` keeps the raw text.
+        The four attribute columns of each export are gathered (one short row
+        per export), their data cells zipped position by position and
+        exploded, so each record row holds only its own cells.
+        ``status_text`` keeps the raw text.
         """
         layout = self.valid() if layout is None else layout
-        x = self.exports.select(*EXPORT_KEYS, "grid").join(layout, EXPORT_KEYS, "inner")
+        header = F.col("header")
+        attrs = self.columns.where(header.isin(*ATTRIBUTES)).groupBy(*EXPORT_KEYS).agg(
+            *[F.first(F.when(header == a, F.col("cells")), ignorenulls=True).alias(f"_a{i}")
+              for i, a in enumerate(ATTRIBUTES)])
+        x = attrs.join(layout.select(*EXPORT_KEYS, "n_records"), EXPORT_KEYS, "inner")
 
         def column(i: int) -> Column:
-            return F.get(F.col("grid"), F.col(f"idx_{i}"))
-
-        names = F.slice(column(0), FIRST_DATA_ROW + 1, F.col("n_records"))
-        rec = x.select(*EXPORT_KEYS, "grid", "idx_1", "idx_2", "idx_3",
-                       F.posexplode(names).alias("_i", "short_name"))
-        row = F.col("_i") + FIRST_DATA_ROW
-
-        def cell(i: int) -> Column:
-            return F.get(F.get(F.col("grid"), F.col(f"idx_{i}")), row)
+            return F.slice(F.col(f"_a{i}"), FIRST_DATA_ROW + 1, F.col("n_records"))
 
-        return rec.select(
-            *EXPORT_KEYS, row.cast("int").alias("row_idx"), "short_name",
-            cell(1).alias("status_text"), cell(2).alias("entry_text"), cell(3).alias("office"))
+        zipped = F.arrays_zip(column(0).alias("short_name"), column(1).alias("status_text"),
+                              column(2).alias("entry_text"), column(3).alias("office"))
+        rec = x.select(*EXPORT_KEYS, F.posexplode(zipped).alias("_i", "r"))
+        return rec.select(*EXPORT_KEYS, (F.col("_i") + FIRST_DATA_ROW).cast("int").alias("row_idx"),
+                          "r.short_name", "r.status_text", "r.entry_text", "r.office")
 
     def month_cells(self, layout: DataFrame | None = None) -> DataFrame:
         """One row per record and month column with a cell at the record's row.
@@ -297,9 +309,8 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
     largest id in the existing tables and in the store. Returns the store's
     contracts and months.
     """
-    spark = grids.sparkSession
-    load = SheetLoad(grids)
-    layout = load.layout.persist()
+    load = SheetLoad(grids).persist()
+    layout = load.layout
     try:
         loaded = store.contracts().select(*EXPORT_KEYS).distinct()
         new_layout = layout.join(loaded, EXPORT_KEYS, "left_anti")
@@ -332,7 +343,7 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
                 parse_quantity("value").alias("quantity"))
             append_table(months, store.months_path)
     finally:
-        layout.unpersist()
+        load.release()
     return store.contracts(), store.months()
 
 
@@ -378,8 +389,8 @@ def upsert_latest_exports(grids: DataFrame, existing_contracts: DataFrame, exist
     else:
         cur_c = spark.read.schema(CONTRACT_SCHEMA).parquet(f"{path}/v={current}/contracts")
         cur_m = spark.read.schema(MONTH_SCHEMA).parquet(f"{path}/v={current}/contract_months")
-    load = SheetLoad(grids)
-    wanted = newest_valid_exports(load.layout).persist()
+    load = SheetLoad(grids).persist()
+    wanted = newest_valid_exports(load.layout)
     try:
         held = cur_c.select(*EXPORT_KEYS).distinct()
         keep_keys = held.join(wanted.select(*EXPORT_KEYS), EXPORT_KEYS, "left_semi")
@@ -398,7 +409,7 @@ def upsert_latest_exports(grids: DataFrame, existing_contracts: DataFrame, exist
         m = write_table(out_m, f"{target}/contract_months")
         return c, m
     finally:
-        wanted.unpersist()
+        load.release()
 
 
 # Profiles of loads --------------------------------------------------------------
