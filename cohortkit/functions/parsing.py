@@ -27,7 +27,7 @@ MONTH_NAMES = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "o
 INTEGER_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$"
 
 # Day-first dates (d/M/yyyy or d/M/yy) and ISO dates, each with an optional time.
-_TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
+_TIME = r"( [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
 DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + _TIME + "$"
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
 
@@ -62,46 +62,23 @@ def parse_quantity(c: ColumnLike) -> Column:
     return F.coalesce(parse_int_text(c), F.lit(0)).cast("int")
 
 
-def _num(x: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(x, pattern, group).try_cast("int")
-
-
-def _time_part(x: Column, pattern: str, group: int) -> Column:
-    return F.coalesce(_num(x, pattern, group), F.lit(0))
-
-
 def parse_entry_date(c: ColumnLike) -> Column:
     """Entry date of a contract from its sheet text, as a zone-free timestamp.
 
     Accepts d/M/yyyy, d/M/yy (years 1930-2029) and yyyy-MM-dd, each optionally
     followed by ' HH:mm' or ' HH:mm:ss'. Blank text and anything else give NULL;
-    ``bad_entry_date`` tells the two apart.
+    ``bad_entry_date`` tells the two apart. The day-first form is rewritten to
+    year-month-day text, then a checked cast rejects impossible dates and times.
     """
     x = _col(c)
-    dmy = DAY_FIRST_DATE
-    year_text = F.regexp_extract(x, dmy, 3)
-    yy = year_text.try_cast("int")
-    year = F.when(
-        F.length(year_text) == 2,
-        F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900),
-    ).otherwise(yy)
-    day_first = F.try_make_timestamp_ntz(
-        year,
-        _num(x, dmy, 2),
-        _num(x, dmy, 1),
-        _time_part(x, dmy, 4),
-        _time_part(x, dmy, 5),
-        _time_part(x, dmy, 6).cast("decimal(16,6)"),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _num(x, ISO_DATE, 1),
-        _num(x, ISO_DATE, 2),
-        _num(x, ISO_DATE, 3),
-        _time_part(x, ISO_DATE, 4),
-        _time_part(x, ISO_DATE, 5),
-        _time_part(x, ISO_DATE, 6).cast("decimal(16,6)"),
-    )
-    return F.when(x.rlike(dmy), day_first).when(x.rlike(ISO_DATE), iso)
+    year = F.regexp_extract(x, DAY_FIRST_DATE, 3)
+    century = F.when(year.try_cast("int") < TWO_DIGIT_YEAR_PIVOT, F.lit("20")).otherwise(F.lit("19"))
+    full_year = F.when(F.length(year) == 2, F.concat(century, year)).otherwise(year)
+    day_first = F.concat(full_year, F.lit("-"), F.regexp_extract(x, DAY_FIRST_DATE, 2), F.lit("-"),
+                         F.regexp_extract(x, DAY_FIRST_DATE, 1), F.regexp_extract(x, DAY_FIRST_DATE, 4))
+    ts = (F.when(x.rlike(DAY_FIRST_DATE), day_first.try_cast("timestamp_ntz"))
+          .when(x.rlike(ISO_DATE), x.try_cast("timestamp_ntz")))
+    return F.when(F.year(ts) >= 1, ts)
 
 
 def bad_entry_date(c: ColumnLike) -> Column:
