@@ -64,9 +64,16 @@ def grace_cutoff(as_of: dt.datetime) -> Column:
     return shift(as_of_literal(as_of), months=-3, days=1)
 
 
-def local_date_text(as_of: dt.datetime) -> Column:
-    """The report date as 'yyyy-MM-dd' text, for text comparisons with stored dates."""
-    return F.lit(as_of.strftime("%Y-%m-%d"))
+def local_date_text(as_of: dt.datetime, zone: str = "UTC") -> Column:
+    """The report date in time zone ``zone`` as 'yyyy-MM-dd' text, for comparisons with stored date text.
+
+    ``as_of`` is a UTC wall-clock time; the date is taken after converting it
+    to ``zone``, as a server clock in that zone would print it.
+    """
+    if zone == "UTC":
+        return F.lit(as_of.strftime("%Y-%m-%d"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), as_of_literal(as_of))
+    return F.date_format(local, "yyyy-MM-dd")
 
 
 def month_sequence(start: ColumnLike, end: ColumnLike) -> Column:

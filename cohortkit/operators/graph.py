@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.sources.storage import checkpoint_root
+
 
 def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
     """Group ``node`` values that share a ``via`` value, directly or through a chain.
@@ -18,6 +20,7 @@ def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int
     Returns ``node``, ``component_id`` (smallest node of the component) and
     ``component_size``.
     """
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
     pairs = pairs.checkpoint()
     nodes = edges.select(node).where(F.col(node).isNotNull()).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.months import month_start
 from cohortkit.plans.sheets import CONTRACT_COLUMNS, upsert_latest_exports
 from cohortkit.sources.sheets import read_sheet_grids
-from cohortkit.sources.storage import run_folder
+from cohortkit.sources.storage import checkpoint_root, run_folder
 from cohortkit.sources.tables import Tables
 
 # Accented letters and their plain forms, in matching order, for name comparison.
@@ -67,6 +67,7 @@ def match_contracts(sheet_contracts: DataFrame, contracts: DataFrame) -> DataFra
     most once. Returns every sheet contract with ``matched_contract_id`` and
     ``match_level`` (both NULL when unmatched).
     """
+    checkpoint_root(contracts.sparkSession)
     left = _keyed(sheet_contracts.select("contract_id", "short_name", "entry_at", "office"), "contract_id")
     right = _keyed(contracts.select("contract_id", "short_name", "entry_at", "office"), "contract_id")
     matches = None

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.graph import bipartite_components
-from cohortkit.sources.storage import checkpoint_root
 from cohortkit.sources.tables import Tables
 
 
@@ -22,5 +21,4 @@ def accountant_org_components(links: DataFrame) -> DataFrame:
 
 
 def accountant_org_components_job(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_root(spark)
     return accountant_org_components(Tables(spark, root).accountant_organizations)

@@ -56,6 +56,10 @@ MONTH_SCHEMA = T.StructType([
     T.StructField("contract_id", T.LongType()), T.StructField("contract_month_id", T.LongType()),
     T.StructField("period", T.DateType()), T.StructField("quantity", T.IntegerType()),
 ])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("sheet_id", T.StringType()), T.StructField("exported_at", T.TimestampNTZType()),
+    T.StructField("problems", T.ArrayType(T.StringType())),
+])
 
 
 # Exports, cells and headers ------------------------------------------------
@@ -296,6 +300,9 @@ class ContractStore:
     def months(self) -> DataFrame:
         return read_if_exists(self.spark, self.months_path, MONTH_SCHEMA)
 
+    def quarantine(self) -> DataFrame:
+        return read_if_exists(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
+
 
 def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing_months: DataFrame,
                        store: ContractStore) -> tuple[DataFrame, DataFrame]:
@@ -314,7 +321,9 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
     try:
         loaded = store.contracts().select(*EXPORT_KEYS).distinct()
         new_layout = layout.join(loaded, EXPORT_KEYS, "left_anti")
-        bad = new_layout.where(F.size("problems") > 0).select(*EXPORT_KEYS, "problems")
+        quarantined = read_if_exists(store.spark, store.quarantine_path, QUARANTINE_SCHEMA).select(*EXPORT_KEYS)
+        bad = new_layout.where(F.size("problems") > 0).select(*EXPORT_KEYS, "problems").join(
+            quarantined.distinct(), EXPORT_KEYS, "left_anti")
         if bad.take(1):
             append_table(bad, store.quarantine_path)
         new_valid = new_layout.where(F.size("problems") == 0)

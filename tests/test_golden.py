@@ -166,3 +166,28 @@ def test_grace_cutoff_keeps_time_and_clamps(spark):
     from cohortkit.functions.months import grace_cutoff
     got = spark.range(1).select(grace_cutoff(TS(2018, 5, 30, 12)).alias("c")).first()[0]
     assert got == TS(2018, 3, 1, 12)
+
+
+def test_report_labels_and_local_report_date(spark):
+    i = billing_book(spark)
+    labelled = B.with_report_labels(B.billing_report(i, start=TS(2015, 11, 1), cohort="2015/11"))
+    assert labelled.columns[3:] == list(B.REPORT_LABELS.values())
+    from cohortkit.functions.months import local_date_text
+    late = TS(2016, 2, 16, 1, 30)
+    row = spark.range(1).select(local_date_text(late, "America/Sao_Paulo").alias("d"),
+                                local_date_text(late).alias("u")).first()
+    assert (row.d, row.u) == ("2016-02-15", "2016-02-16")
+
+
+def test_json_grid_files_load_like_the_table(spark, tmp_path):
+    import json
+    path = tmp_path / "golden.json"
+    path.write_text(json.dumps({"range": "golden", "majorDimension": "COLUMNS", "values": GOLDEN}))
+    (tmp_path / "empty.json").write_text(json.dumps({"range": "empty", "majorDimension": "COLUMNS"}))
+    from cohortkit.sources.sheets import scan_grid_files
+    grids = scan_grid_files(spark, str(tmp_path))
+    assert grids.count() == 2
+    problems = {(r.sheet_id.rsplit("/", 1)[-1], r.problem) for r in S.sheet_problems(grids).collect()}
+    assert problems == {("empty.json", "missing_column")}
+    load = S.SheetLoad(grids)
+    assert load.records().count() == 7 and load.month_cells().count() == 20

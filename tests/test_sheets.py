@@ -84,8 +84,11 @@ def test_rerun_loads_nothing_twice(spark, root):
     mons = spark.read.parquet(f"{root}/contract_months.parquet")
     c1, m1 = S.append_sheet_loads(grids, cons, mons, store)
     first = (sorted(map(tuple, c1.collect())), sorted(map(tuple, m1.collect())))
+    q1 = store.quarantine().count()
     c2, m2 = S.append_sheet_loads(grids.unionByName(grids), cons, mons, store)
     assert (sorted(map(tuple, c2.collect())), sorted(map(tuple, m2.collect()))) == first
+    assert store.quarantine().count() == q1
+    assert q1 == S.sheet_problems(grids).select("sheet_id", "exported_at").distinct().count()
 
 
 def test_stop_between_the_two_writes_resumes_months(spark, root):
