@@ -40,9 +40,20 @@ def month_age(start: ColumnLike, end: ColumnLike) -> Column:
     return ((F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)).cast("int")
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-free timestamp literal of a wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def as_of_literal(as_of: dt.datetime) -> Column:
     """The report clock as a zone-free timestamp literal."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def shift(c: ColumnLike, months: int = 0, days: int = 0) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.months import grace_cutoff, month_label
+from cohortkit.functions.months import grace_cutoff, month_label, ntz_literal
 from cohortkit.functions.text import norm_text
 
 
@@ -45,7 +45,7 @@ def filter_cohort(df: DataFrame, col: str, cohort: str | None, ids: Iterable[str
     if cohort is not None:
         start, end = cohort_bounds(cohort)
         c = F.col(col)
-        df = df.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+        df = df.where((c >= ntz_literal(start)) & (c < ntz_literal(end)))
     if ids is not None:
         df = df.where(F.col(id_col).isin(list(ids)))
     return df

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.months import REPORT_AS_OF, as_of_literal, month_age, month_label, month_start
+from cohortkit.functions.months import REPORT_AS_OF, as_of_literal, month_age, month_label, month_start, ntz_literal
 from cohortkit.functions.parsing import ACTIVE
 from cohortkit.functions.text import import_enabled, invoice_download
 from cohortkit.operators.models import fit_and_score
@@ -89,7 +89,7 @@ def accountant_features(t: Tables, as_of: dt.datetime = REPORT_AS_OF) -> DataFra
     x = (links.join(orgs, "organization_id", "left").join(subs, "organization_id", "left")
          .join(sets.withColumnRenamed("_ref", "organization_id"), "organization_id", "left"))
     live = F.col("deleted_at").isNull()
-    recent = F.coalesce(F.col("_org_created") >= F.lit(as_of - dt.timedelta(days=365)), F.lit(False))
+    recent = F.coalesce(F.col("_org_created") >= ntz_literal(as_of - dt.timedelta(days=365)), F.lit(False))
     per = x.groupBy("accountant_id").agg(
         F.count(F.lit(1)).alias("links"),
         F.count_if(live).alias("live_links"),

@@ -82,6 +82,11 @@ def sheet_cells(grids: DataFrame) -> DataFrame:
         *EXPORT_KEYS, "col_idx", F.col("row_idx").cast("int").alias("row_idx"), "value")
 
 
+def skip_header_rows(cells: DataFrame, n: int = FIRST_DATA_ROW) -> DataFrame:
+    """Cells of the long cell table from row ``n`` on (the data rows); marker rows drop."""
+    return cells.where(F.col("row_idx") >= n)
+
+
 def export_columns(exports: DataFrame) -> DataFrame:
     """One row per column of each export, with its resolved header and cell count.
 
