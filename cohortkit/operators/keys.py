@@ -46,3 +46,23 @@ def next_key(*frames_and_cols: tuple[DataFrame, str]) -> int:
         if v is not None:
             best = max(best, int(v))
     return best + 1
+
+
+def rank_within_groups(df: DataFrame, keys: Sequence[str], order: str, buckets: int = 64,
+                       name: str = "_rank") -> DataFrame:
+    """Number the rows of each ``keys`` group 1, 2, ... without putting a whole group in one task.
+
+    Rows of a group are spread over ``buckets`` hash buckets of ``order``;
+    each (group, bucket) is numbered on its own, and the sizes of the group's
+    earlier buckets (at most ``buckets`` rows per group) are added. A group
+    holding a large share of all rows is therefore split over many tasks.
+    The numbering is deterministic: by bucket, then by ``order``.
+    """
+    x = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(order)), F.lit(buckets)))
+    local = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    x = x.withColumn("_local", F.row_number().over(local))
+    sizes = x.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    out = x.join(starts, [*keys, "_bucket"], "inner")
+    return out.withColumn(name, F.col("_start") + F.col("_local")).drop("_bucket", "_local", "_start")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.months import month_start
+from cohortkit.operators.keys import rank_within_groups
 from cohortkit.plans.sheets import CONTRACT_COLUMNS, upsert_latest_exports
 from cohortkit.sources.sheets import read_sheet_grids
 from cohortkit.sources.storage import checkpoint_root, run_folder
@@ -48,11 +49,11 @@ def _pair_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """Pair rows sharing ``keys`` one to one: the i-th left row of a key with its i-th right row.
 
     Numbering within each key on both sides and joining on (key, number) never
-    forms all pairs of a repeated key, however many rows share it.
+    forms all pairs of a repeated key, however many rows share it, and the
+    bucketed numbering splits a very common key over many tasks.
     """
-    wl = Window.partitionBy(*keys).orderBy("_id")
-    l_ = left.where(F.col(keys[-1]).isNotNull()).withColumn("_n", F.row_number().over(wl))
-    r_ = right.where(F.col(keys[-1]).isNotNull()).withColumn("_n", F.row_number().over(wl))
+    l_ = rank_within_groups(left.where(F.col(keys[-1]).isNotNull()), keys, "_id", name="_n")
+    r_ = rank_within_groups(right.where(F.col(keys[-1]).isNotNull()), keys, "_id", name="_n")
     return l_.select(*keys, "_n", F.col("_id").alias("_sheet_id")).join(
         r_.select(*keys, "_n", F.col("_id").alias("_contract_id")), [*keys, "_n"], "inner").select(
         "_sheet_id", "_contract_id")

@@ -78,3 +78,17 @@ def test_matching_pairs_one_to_one_by_strictest_level(spark):
     assert got[103] == (4, 3)
     assert got[104] == (None, None)
     assert got[105] == (None, None)
+
+
+def test_rank_within_groups_is_dense_and_splits_hot_groups(spark):
+    from cohortkit.operators.keys import rank_within_groups
+    rows = [("hot", i) for i in range(500)] + [("cold", i) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, id long")
+    ranked = rank_within_groups(df, ["k"], "id", buckets=8).collect()
+    by_key = defaultdict(list)
+    for r in ranked:
+        by_key[r.k].append(r._rank)
+    assert sorted(by_key["hot"]) == list(range(1, 501))
+    assert sorted(by_key["cold"]) == [1, 2, 3]
+    again = {(r.k, r.id): r._rank for r in rank_within_groups(df.repartition(5), ["k"], "id", buckets=8).collect()}
+    assert again == {(r.k, r.id): r._rank for r in ranked}
