@@ -17,6 +17,7 @@ from cohortkit.functions.parsing import ACTIVE
 from cohortkit.operators.aggregates import list_ages, pivot_by_age
 from cohortkit.operators.filters import filter_live, filter_status
 from cohortkit.operators.joins import join_since_entry
+from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import Tables
 
 
@@ -86,7 +87,7 @@ def cohort_matrix(contracts: DataFrame, months: DataFrame, ages: Sequence[int] |
     if ages is None:
         # Discovering the ages is a first action over the cells; keep them for the
         # pivot. Cells hold one row per (cohort, month), so this cache stays small.
-        cells = cells.persist()
+        cells = materialize(cells)
     out = pivot_by_age(cells, ["cohort", "row_count"], ages)
     return out.orderBy("cohort", "row_count")
 
