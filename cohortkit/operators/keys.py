@@ -38,14 +38,15 @@ def dense_offsets(df: DataFrame, keys: Sequence[str], sizes: Sequence[str],
 def next_key(*frames_and_cols: tuple[DataFrame, str]) -> int:
     """One more than the largest key in any of the given (frame, column) pairs, at least 1.
 
-    This is a single global maximum, brought to the driver as a key offset.
+    All columns are reduced in one aggregation, a single global maximum brought
+    to the driver as a key offset.
     """
-    best = 0
-    for df, col in frames_and_cols:
-        v = df.agg(F.max(col)).first()[0]
-        if v is not None:
-            best = max(best, int(v))
-    return best + 1
+    parts = [df.select(F.col(col).cast("long").alias("_k")) for df, col in frames_and_cols]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    v = union.agg(F.max("_k")).first()[0]
+    return (int(v) if v is not None else 0) + 1
 
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: str, buckets: int = 64,
