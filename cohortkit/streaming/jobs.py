@@ -2,9 +2,13 @@
 
 Each job keeps its progress (source offsets and aggregation state) in a
 checkpoint folder, so a stopped job restarted on the same folder continues
-where it left off: no input row is counted twice and none is lost. Results
-are written per micro-batch into numbered versions; a retried batch rewrites
-its own version, and readers take the newest complete one.
+where it left off: no input row is counted twice and none is lost.
+
+Aggregating jobs run in update mode: each micro-batch appends only the keys
+whose totals changed, tagged with the batch id, to a change log. Readers take
+the row of the highest batch id per key. Writing costs what changed, not the
+whole result, and a batch replayed after a failure appends the same rows
+again, which the latest-per-key view absorbs.
 """
 
 from __future__ import annotations
@@ -15,38 +19,25 @@ from pyspark.sql import functions as F
 from cohortkit.plans.cohorts import joined_since_entry
 from cohortkit.plans.sheets import CONTRACT_COLUMNS, ContractStore, append_sheet_loads
 from cohortkit.functions.months import month_age, month_label
-from cohortkit.sources.storage import run_folder
+from cohortkit.sources.storage import read_if_exists, run_folder
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming.sources import stream_table
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest_version(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest complete version written by a streaming job (empty if none yet)."""
-    versions = _versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
-
-
-def _write_version(path: str):
+def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
     return write
 
 
+def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest value of every key in a change log (empty if nothing was written yet)."""
+    log = read_if_exists(spark, path, f"{schema}, batch_id bigint")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
 def _run(query_writer, checkpoint: str, once: bool) -> None:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -67,12 +58,12 @@ def run_stream_cohort_cells(months: DataFrame, contracts: DataFrame, folder: str
     joined = joined_since_entry(contracts, months)
     cells = joined.groupBy("cohort_d", "month_d").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(F.col("quantity").cast("long")).alias("value"))
-    writer = cells.writeStream.outputMode("complete").foreachBatch(_write_version(f"{folder}/cells"))
+    writer = cells.writeStream.outputMode("update").foreachBatch(_append_changes(f"{folder}/cells"))
     _run(writer, f"{folder}/checkpoint", once)
 
 
 def read_stream_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:
-    cells = read_latest_version(spark, f"{folder}/cells", CELL_SCHEMA)
+    cells = read_latest(spark, f"{folder}/cells", CELL_SCHEMA, ["cohort_d", "month_d"])
     return cells.select(month_label("cohort_d").alias("cohort"), month_label("month_d").alias("month"),
                         month_age("cohort_d", "month_d").alias("age"), "row_count", "value")
 
@@ -88,13 +79,13 @@ def run_stream_link_counts(links: DataFrame, folder: str, once: bool = True) ->
     """
     pairs = links.groupBy("accountant_id", "organization_id").agg(
         F.count_if(F.col("deleted_at").isNull()).alias("live_links"))
-    writer = pairs.writeStream.outputMode("complete").foreachBatch(_write_version(f"{folder}/pairs"))
+    writer = pairs.writeStream.outputMode("update").foreachBatch(_append_changes(f"{folder}/pairs"))
     _run(writer, f"{folder}/checkpoint", once)
 
 
 def read_stream_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per accountant: live links and distinct organizations among them."""
-    pairs = read_latest_version(spark, f"{folder}/pairs", PAIR_SCHEMA)
+    pairs = read_latest(spark, f"{folder}/pairs", PAIR_SCHEMA, ["accountant_id", "organization_id"])
     return pairs.groupBy("accountant_id").agg(
         F.sum("live_links").cast("long").alias("live_links"),
         F.count_if(F.col("live_links") > 0).alias("organizations"))
