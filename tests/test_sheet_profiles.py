@@ -6,7 +6,6 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.plans import cohorts
 from cohortkit.plans import sheets as S
