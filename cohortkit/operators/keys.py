@@ -7,13 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Hash buckets used to spread the numbering; the bucket totals are broadcast,
-#: so this also bounds the size of the only broadcast side.
+#: Fewest hash buckets used to spread the numbering; the bucket totals are
+#: broadcast, so the bucket count also bounds the size of that broadcast side.
 DEFAULT_BUCKETS = 1024
 
 
+def _bucket_count(df: DataFrame) -> int:
+    """At least ``DEFAULT_BUCKETS``, and no fewer buckets than the session has shuffle partitions."""
+    try:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        parts = 0
+    return max(DEFAULT_BUCKETS, parts)
+
+
 def dense_offsets(df: DataFrame, keys: Sequence[str], sizes: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Give each row of ``df`` (one per distinct ``keys``) a start offset per size column.
 
     Rows are spread over ``buckets`` hash buckets of their keys. Within a bucket
@@ -21,8 +30,10 @@ def dense_offsets(df: DataFrame, keys: Sequence[str], sizes: Sequence[str],
     bucket; the per-bucket totals (at most ``buckets`` rows) are summed in
     bucket order and broadcast. Offsets are deterministic for the same set of
     keys and never overlap: row r's range is [offset, offset + size).
-    Returns ``keys`` plus ``<size>_offset`` for every size column.
+    Returns ``keys`` plus ``<size>_offset`` for every size column. ``buckets``
+    defaults to the larger of 1024 and the session's shuffle partitions.
     """
+    buckets = buckets or _bucket_count(df)
     x = df.select(*keys, *sizes).withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     before = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     for s in sizes:
