@@ -1,0 +1,65 @@
+"""Table-cleaning steps: each takes a DataFrame and returns it with typed columns added.
+
+They wrap the column expressions of ``cohortkit.functions`` for callers who
+clean whole tables, such as raw sheet records or link tables.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.functions import months, parsing, text
+
+
+def normalize_status(df: DataFrame, col: str, name: str = "status") -> DataFrame:
+    """Add the contract status code read from the status text in ``col``."""
+    return df.withColumn(name, parsing.status_code(col))
+
+
+def clean_entry_dates(df: DataFrame, col: str, name: str = "entry_at") -> DataFrame:
+    """Add the entry timestamp read from ``col`` (NULL when blank) and ``<name>_invalid``."""
+    blank = text.is_blank(col)
+    return df.withColumns({
+        name: F.when(~blank, parsing.parse_entry_date(col)),
+        f"{name}_invalid": parsing.bad_entry_date(col),
+    })
+
+
+def derive_periods(df: DataFrame, col: str, name: str = "period") -> DataFrame:
+    """Add the first day of the month named by a '<year>/<mon>' header in ``col``."""
+    return df.withColumn(name, parsing.header_period(col))
+
+
+def clean_quantities(df: DataFrame, col: str, name: str = "quantity") -> DataFrame:
+    """Add the 32-bit quantity held by the text in ``col``, or 0."""
+    return df.withColumn(name, parsing.parse_quantity(col))
+
+
+def label_months(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """Add the 'yyyy/MM' label of the date or timestamp in ``col``."""
+    return df.withColumn(name or f"{col}_month", months.month_label(col))
+
+
+def add_month_age(df: DataFrame, start: str, end: str, name: str = "age") -> DataFrame:
+    """Add the calendar months crossed from ``start`` to ``end``."""
+    return df.withColumn(name, months.month_age(start, end))
+
+
+def derive_config_flags(df: DataFrame, col: str = "configuration") -> DataFrame:
+    """Add ``import_enabled`` and ``invoice_download`` read from the configuration text."""
+    return df.withColumns({"import_enabled": text.import_enabled(col),
+                           "invoice_download": text.invoice_download(col)})
+
+
+def shift_dates(df: DataFrame, col: str, months_: int = 0, days: int = 0, name: str | None = None) -> DataFrame:
+    """Add ``col`` moved by whole months (day clamped), then by days."""
+    return df.withColumn(name or f"{col}_shifted", months.shift(col, months=months_, days=days))
+
+
+def stamp_as_of(df: DataFrame, as_of: dt.datetime, zone: str = "UTC") -> DataFrame:
+    """Add the report clock ``as_of`` (UTC wall clock) and its local date text in ``zone``."""
+    return df.withColumns({"as_of": months.as_of_literal(as_of),
+                           "as_of_date": months.local_date_text(as_of, zone)})
