@@ -26,18 +26,65 @@ from cohortkit.streaming.sources import stream_table
 
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch_id").parquet(path))
     return write
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_snapshots")
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    done = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_snapshots/{name}/_SUCCESS")
+        if name.startswith("upto=") and fs.exists(marker):
+            done.append(int(name[5:]))
+    return max(done) if done else None
+
+
 def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest value of every key in a change log (empty if nothing was written yet)."""
-    log = read_if_exists(spark, path, f"{schema}, batch_id bigint")
+    """The newest value of every key: the newest snapshot plus the change log after it.
+
+    The log is partitioned by batch id, so only batches after the snapshot are
+    read. Empty when nothing was written yet.
+    """
+    full = f"{schema}, batch_id bigint"
+    log = read_if_exists(spark, path, full)
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snap = spark.read.schema(full).parquet(f"{path}_snapshots/upto={upto}")
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_change_log(spark: SparkSession, path: str, schema: str, keys: list[str]) -> int | None:
+    """Write the newest value per key as a snapshot covering every batch so far; return its batch id.
+
+    Nothing is deleted: readers simply start from the newest snapshot. Run
+    it between micro-batches or from a separate job.
+    """
+    full = f"{schema}, batch_id bigint"
+    log = read_if_exists(spark, path, full)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    log = log.where(F.col("batch_id") <= upto)
+    prior = _latest_snapshot(spark, path)
+    if prior is not None:
+        log = spark.read.schema(full).parquet(f"{path}_snapshots/upto={prior}").unionByName(
+            log.where(F.col("batch_id") > prior))
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
+    latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.batch_id").alias("batch_id")) \
+        .write.mode("overwrite").parquet(f"{path}_snapshots/upto={upto}")
+    return int(upto)
+
+
 def _run(query_writer, checkpoint: str, once: bool) -> None:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

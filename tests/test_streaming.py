@@ -78,3 +78,21 @@ def test_stream_sheet_ingest_loads_each_export_once(spark, sf0001):
     want = sorted(map(tuple, sheets.ingest_sheets_job(spark, sf0001).select(*cols).collect()))
     assert got == want
     assert store.months().count() == sheets.ingest_sheet_months_job(spark, sf0001).count()
+
+
+def test_compacted_change_log_reads_the_same(spark, sf0001):
+    t = Tables(spark, sf0001)
+    src = tempfile.mkdtemp(prefix="src-")
+    add = _split_into_files(t.contract_months, src, "contract_months", parts=3)
+    out = tempfile.mkdtemp(prefix="out-")
+    add(0)
+    J.run_stream_cohort_cells(stream_table(spark, src, "contract_months"), t.contracts, out)
+    assert J.compact_change_log(spark, f"{out}/cells", J.CELL_SCHEMA, ["cohort_d", "month_d"]) is not None
+    add(1)
+    add(2)
+    J.run_stream_cohort_cells(stream_table(spark, src, "contract_months"), t.contracts, out)
+    got = sorted(map(tuple, J.read_stream_cohort_cells(spark, out).collect()))
+    want = sorted(map(tuple, cohorts.cohort_cells(t.contracts, t.contract_months).collect()))
+    assert got == want
+    J.compact_change_log(spark, f"{out}/cells", J.CELL_SCHEMA, ["cohort_d", "month_d"])
+    assert sorted(map(tuple, J.read_stream_cohort_cells(spark, out).collect())) == want
