@@ -50,6 +50,7 @@ def test_golden_matrix_splits_a_cohort_by_row_count(spark):
 
 
 def test_age_list_orders_numerically_and_is_null_when_empty(spark):
+    # One made-up contract with rows at ages 0, 2 and 10.
     contracts = spark.createDataFrame(
         [(1, "a", 1, dt.datetime(2016, 1, 5), "x")], SCHEMAS["contracts"])
     months = spark.createDataFrame(
@@ -60,6 +61,7 @@ def test_age_list_orders_numerically_and_is_null_when_empty(spark):
 
 
 def test_month_age_counts_boundaries(spark):
+    # A made-up contract entering late on 31 January.
     contracts = spark.createDataFrame([(1, "a", 1, dt.datetime(2017, 1, 31, 23, 0), "x")], SCHEMAS["contracts"])
     months = spark.createDataFrame([(1, 1, dt.date(2017, 2, 1), 5), (2, 1, dt.date(2016, 12, 1), 7)],
                                    SCHEMAS["contract_months"])

@@ -19,6 +19,7 @@ contract_rows = st.lists(
 
 
 def _frames(spark, cons, mons):
+    """Made-up contract tables from generated tuples."""
     base = dt.date(2015, 1, 1)
 
     def month(k):

@@ -181,6 +181,7 @@ def _set(g, c, r, v):
     g[c][r] = v
 
 
+# Each edit corrupts the invented golden sheet in one way, made up for the test.
 @pytest.mark.parametrize("edit,problem", [
     (lambda g: g.clear(), "missing_column"),
     (lambda g: _set(g, 1, 0, "Situação"), "missing_column"),
