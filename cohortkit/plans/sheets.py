@@ -256,10 +256,15 @@ def with_contract_ids(records: DataFrame, offsets: DataFrame, base: int) -> Data
     return j.withColumn("contract_id", cid)
 
 
-def load_rows(load: SheetLoad, layout: DataFrame, contract_base: int, month_base: int
-              ) -> tuple[DataFrame, DataFrame]:
-    """Contract and month rows of the exports in ``layout``, with fresh dense ids."""
-    offsets = dense_offsets(layout, EXPORT_KEYS, ["n_records", "n_month_cells"])
+def load_rows(load: SheetLoad, layout: DataFrame, contract_base: int, month_base: int,
+              offsets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Contract and month rows of the exports in ``layout``, with fresh dense ids.
+
+    ``offsets`` (from ``dense_offsets`` over ``layout``) may be passed in, so
+    that a caller writing both tables computes them once.
+    """
+    if offsets is None:
+        offsets = dense_offsets(layout, EXPORT_KEYS, ["n_records", "n_month_cells"])
     contracts = with_contract_ids(typed_records(load.records(layout)), offsets, contract_base)
     months = load.month_cells(layout).join(offsets, EXPORT_KEYS, "inner")
     months = months.select(
@@ -270,7 +275,7 @@ def load_rows(load: SheetLoad, layout: DataFrame, contract_base: int, month_base
         .alias("contract_month_id"),
         header_period("header").alias("period"),
         parse_quantity("value").alias("quantity"))
-    return contracts.select(*CONTRACT_COLUMNS), months
+    return contracts.select(*CONTRACT_COLUMNS), months.select(*MONTH_COLUMNS)
 
 
 # Appending loads ------------------------------------------------------------------
@@ -315,7 +320,7 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
 
     Every export is validated before any row is written; an export with a
     problem only reaches the quarantine list. Exports whose contracts are
-    already in the store are skipped, and exports whose contracts went in but
+    already in the store are skipped. Exports whose contracts went in but
     whose months did not (a run stopped between the two writes) get their
     months now, linked to the stored contract ids. New ids continue after the
     largest id in the existing tables and in the store. Returns the store's
@@ -323,41 +328,60 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
     """
     load = SheetLoad(grids).persist()
     layout = load.layout
+    offsets = None
     try:
         loaded = store.contracts().select(*EXPORT_KEYS).distinct()
         new_layout = layout.join(loaded, EXPORT_KEYS, "left_anti")
-        quarantined = read_if_exists(store.spark, store.quarantine_path, QUARANTINE_SCHEMA).select(*EXPORT_KEYS)
+        quarantined = store.quarantine().select(*EXPORT_KEYS)
         bad = new_layout.where(F.size("problems") > 0).select(*EXPORT_KEYS, "problems").join(
             quarantined.distinct(), EXPORT_KEYS, "left_anti")
         append_table(bad, store.quarantine_path)
+
+        _append_missing_months(load, layout, existing_months, store)
+
         new_valid = new_layout.where(F.size("problems") == 0)
         base = next_key((existing_contracts, "contract_id"), (store.contracts(), "contract_id"))
-        contracts, _ = load_rows(load, new_valid, base, 0)
-        append_table(contracts, store.contracts_path)
-
-        stored = store.contracts()
-        months_in = store.months().select(*EXPORT_KEYS).distinct()
-        todo = (stored.groupBy(*EXPORT_KEYS)
-                .agg(F.min(F.col("contract_id") - (F.col("row_idx") - FIRST_DATA_ROW)).alias("_contract_base"))
-                .join(months_in, EXPORT_KEYS, "left_anti"))
-        todo_layout = layout.join(todo, EXPORT_KEYS, "inner")
         month_base = next_key((existing_months, "contract_month_id"), (store.months(), "contract_month_id"))
-        offsets = dense_offsets(todo_layout, EXPORT_KEYS, ["n_month_cells"])
-        cells = load.month_cells(todo_layout).join(offsets, EXPORT_KEYS).join(
-            todo_layout.select(*EXPORT_KEYS, "_contract_base"), EXPORT_KEYS)
-        months = cells.select(
-            *EXPORT_KEYS, "row_idx", "col_idx",
-            (F.col("_contract_base") + (F.col("row_idx") - FIRST_DATA_ROW)).alias("contract_id"),
-            (F.lit(month_base).cast("long") + F.col("n_month_cells_offset") + F.col("month_offset"))
-            .alias("contract_month_id"),
-            header_period("header").alias("period"),
-            parse_quantity("value").alias("quantity"))
+        offsets = dense_offsets(new_valid, EXPORT_KEYS, ["n_records", "n_month_cells"]).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        contracts, months = load_rows(load, new_valid, base, month_base, offsets)
+        append_table(contracts, store.contracts_path)
         append_table(months, store.months_path)
     finally:
+        if offsets is not None:
+            offsets.unpersist()
         load.release()
     return store.contracts(), store.months()
 
 
+def _append_missing_months(load: SheetLoad, layout: DataFrame, existing_months: DataFrame,
+                           store: ContractStore) -> None:
+    """Append the months of stored exports that have contracts but no months yet.
+
+    Contract ids are dense per export in row order, so each export's stored
+    ids give back its base, and the months link to the stored contracts.
+    """
+    months_in = store.months().select(*EXPORT_KEYS).distinct()
+    todo = (store.contracts().groupBy(*EXPORT_KEYS)
+            .agg(F.min(F.col("contract_id") - (F.col("row_idx") - FIRST_DATA_ROW)).alias("_contract_base"))
+            .join(months_in, EXPORT_KEYS, "left_anti"))
+    todo_layout = layout.join(todo, EXPORT_KEYS, "inner")
+    if todo_layout.isEmpty():
+        return
+    month_base = next_key((existing_months, "contract_month_id"), (store.months(), "contract_month_id"))
+    offsets = dense_offsets(todo_layout, EXPORT_KEYS, ["n_month_cells"])
+    cells = load.month_cells(todo_layout).join(offsets, EXPORT_KEYS).join(
+        todo_layout.select(*EXPORT_KEYS, "_contract_base"), EXPORT_KEYS)
+    months = cells.select(
+        *EXPORT_KEYS, "row_idx", "col_idx",
+        (F.col("_contract_base") + (F.col("row_idx") - FIRST_DATA_ROW)).alias("contract_id"),
+        (F.lit(month_base).cast("long") + F.col("n_month_cells_offset") + F.col("month_offset"))
+        .alias("contract_month_id"),
+        header_period("header").alias("period"),
+        parse_quantity("value").alias("quantity"))
+    append_table(months, store.months_path)
+
+
 # Upserts by sheet ------------------------------------------------------------------
 
 
