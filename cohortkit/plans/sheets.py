@@ -435,13 +435,16 @@ def upsert_latest_exports(grids: DataFrame, existing_contracts: DataFrame, exist
             return cur_c, cur_m
         base = next_key((existing_contracts, "contract_id"), (cur_c, "contract_id"))
         month_base = next_key((existing_months, "contract_month_id"), (cur_m, "contract_month_id"))
-        new_c, new_m = load_rows(load, add, base, month_base)
+        offsets = dense_offsets(add, EXPORT_KEYS, ["n_records", "n_month_cells"]).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        new_c, new_m = load_rows(load, add, base, month_base, offsets)
         out_c = cur_c.join(keep_keys, EXPORT_KEYS, "left_semi").unionByName(new_c)
-        out_m = cur_m.join(keep_keys, EXPORT_KEYS, "left_semi").unionByName(new_m.select(*MONTH_COLUMNS))
+        out_m = cur_m.join(keep_keys, EXPORT_KEYS, "left_semi").unionByName(new_m)
         version = 0 if current is None else current + 1
         target = f"{path}/v={version}"
         c = write_table(out_c, f"{target}/contracts")
         m = write_table(out_m, f"{target}/contract_months")
+        offsets.unpersist()
         return c, m
     finally:
         load.release()
