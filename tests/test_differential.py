@@ -34,6 +34,8 @@ PAIRS = {
     "cohort_periods": (billing.cohort_periods_job, billing.COHORT_PERIODS_SQL),
     "billing_report": (billing.billing_report_job, billing.BILLING_REPORT_SQL),
     "billing_report_all_cohorts": (billing.billing_report_all_cohorts_job, billing.BILLING_REPORT_ALL_COHORTS_SQL),
+    "billing_report_by_accountant": (billing.billing_report_by_accountant_job,
+                                     billing.BILLING_REPORT_BY_ACCOUNTANT_SQL),
     "billing_central_organizations": (billing.billing_central_organizations_job,
                                       billing.BILLING_CENTRAL_ORGANIZATIONS_SQL),
     "billable_organizations": (billing.billable_organizations_job, billing.BILLABLE_ORGANIZATIONS_SQL),
