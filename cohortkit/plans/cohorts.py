@@ -273,3 +273,9 @@ SELECT strftime(c.entry_at, '%Y/%m') AS cohort, c.status,
 FROM contracts c LEFT JOIN q USING (contract_id)
 GROUP BY strftime(c.entry_at, '%Y/%m'), c.status
 """
+
+COHORT_MATRIX_SQL = f"""
+WITH cells AS ({COHORT_CELLS_SQL})
+PIVOT (SELECT cohort, row_count, age, value FROM cells) ON age USING CAST(sum(value) AS BIGINT)
+GROUP BY cohort, row_count
+"""

@@ -288,3 +288,12 @@ SELECT DISTINCT * FROM (
   WHERE m.contract_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM contracts c WHERE c.contract_id = m.contract_id)
 )
 """
+
+CONTRACT_HISTORY_SQL = """
+SELECT c.*, coalesce(h.months, []) AS months
+FROM contracts c LEFT JOIN (
+    SELECT contract_id,
+           list({'contract_month_id': contract_month_id, 'period': period, 'quantity': quantity}
+                ORDER BY period, contract_month_id) AS months
+    FROM contract_months GROUP BY contract_id) h USING (contract_id)
+"""

@@ -11,6 +11,8 @@ PAIRS = {
     "cohort_cells": (cohorts.cohort_cells_job, cohorts.COHORT_CELLS_SQL),
     "office_cohort_cells": (cohorts.office_cohort_cells_job, cohorts.OFFICE_COHORT_CELLS_SQL),
     "cohort_age_list": (cohorts.cohort_age_list_job, cohorts.COHORT_AGE_LIST_SQL),
+    "cohort_matrix": (cohorts.cohort_matrix_job, cohorts.COHORT_MATRIX_SQL),
+    "contract_history": (contracts.contract_history_job, contracts.CONTRACT_HISTORY_SQL),
     "cohort_value_retention": (cohorts.cohort_value_retention_job, cohorts.COHORT_VALUE_RETENTION_SQL),
     "cohort_contract_survival": (cohorts.cohort_contract_survival_job, cohorts.COHORT_CONTRACT_SURVIVAL_SQL),
     "contract_cohort_sizes": (cohorts.contract_cohort_sizes_job, cohorts.CONTRACT_COHORT_SIZES_SQL),
