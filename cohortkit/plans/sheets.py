@@ -624,3 +624,36 @@ def sheet_export_versions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sheet_export_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return sheet_export_changes(read_sheet_grids(spark, root))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+_EXPORT_COLUMNS_SQL = """
+    e AS (SELECT DISTINCT ON (sheet_id, exported_at) sheet_id, exported_at, grid FROM sheet_grids),
+    cols AS (SELECT e.sheet_id, e.exported_at, CAST(i - 1 AS INTEGER) AS col_idx, e.grid[i] AS cells
+             FROM e, LATERAL (SELECT unnest(range(1, len(e.grid) + 1)) AS i))
+"""
+
+SHEET_CELLS_SQL = f"""
+WITH {_EXPORT_COLUMNS_SQL}
+SELECT c.sheet_id, c.exported_at, c.col_idx, CAST(j - 1 AS INTEGER) AS row_idx, c.cells[j] AS value
+FROM cols c, LATERAL (SELECT unnest(range(1, len(c.cells) + 1)) AS j)
+UNION ALL SELECT sheet_id, exported_at, col_idx, NULL, NULL FROM cols WHERE len(cells) = 0
+UNION ALL SELECT sheet_id, exported_at, NULL, NULL, NULL FROM e WHERE len(grid) = 0
+"""
+
+SHEET_HEADERS_SQL = f"""
+WITH {_EXPORT_COLUMNS_SQL},
+h AS (SELECT *, len(cells) AS n, cells[1] AS r0, cells[2] AS r1,
+             last_value(CASE WHEN regexp_matches(cells[1], '[0-9]{{4}}') THEN cells[1] END IGNORE NULLS)
+                 OVER (PARTITION BY sheet_id, exported_at ORDER BY col_idx
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS yr
+      FROM cols)
+SELECT sheet_id, exported_at, col_idx,
+       CASE WHEN n = 0 THEN NULL
+            WHEN r0 IS NULL OR regexp_matches(r0, '^\\s*$') OR regexp_matches(r0, '[0-9]{{4}}')
+                 THEN CASE WHEN n >= 2 THEN coalesce(yr, '') || '/' || r1 END
+            ELSE r0 END AS header,
+       col_idx >= 4 AS is_month
+FROM h
+"""

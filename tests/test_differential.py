@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import billing, billing_audit, cohorts, contracts
+from cohortkit.plans import billing, billing_audit, cohorts, contracts, sheets
 from tests.conftest import assert_same_rows
 
 PAIRS = {
@@ -13,6 +13,8 @@ PAIRS = {
     "cohort_age_list": (cohorts.cohort_age_list_job, cohorts.COHORT_AGE_LIST_SQL),
     "cohort_matrix": (cohorts.cohort_matrix_job, cohorts.COHORT_MATRIX_SQL),
     "contract_history": (contracts.contract_history_job, contracts.CONTRACT_HISTORY_SQL),
+    "sheet_cells": (sheets.sheet_cells_job, sheets.SHEET_CELLS_SQL),
+    "sheet_headers": (sheets.sheet_headers_job, sheets.SHEET_HEADERS_SQL),
     "cohort_value_retention": (cohorts.cohort_value_retention_job, cohorts.COHORT_VALUE_RETENTION_SQL),
     "cohort_contract_survival": (cohorts.cohort_contract_survival_job, cohorts.COHORT_CONTRACT_SURVIVAL_SQL),
     "contract_cohort_sizes": (cohorts.contract_cohort_sizes_job, cohorts.CONTRACT_COHORT_SIZES_SQL),
