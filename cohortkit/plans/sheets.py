@@ -657,3 +657,57 @@ SELECT sheet_id, exported_at, col_idx,
        col_idx >= 4 AS is_month
 FROM h
 """
+
+_DATE_FORMATS_SQL = ("['%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%d/%m/%y', '%d/%m/%y %H:%M', "
+                     "'%d/%m/%y %H:%M:%S', '%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']")
+
+SHEET_PROBLEMS_SQL = f"""
+WITH {_EXPORT_COLUMNS_SQL},
+h AS (SELECT *, len(cells) AS n, cells[1] AS r0, cells[2] AS r1,
+             last_value(CASE WHEN regexp_matches(cells[1], '[0-9]{{4}}') THEN cells[1] END IGNORE NULLS)
+                 OVER (PARTITION BY sheet_id, exported_at ORDER BY col_idx
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS yr
+      FROM cols),
+hd AS (SELECT *, CASE WHEN n = 0 THEN NULL
+                      WHEN r0 IS NULL OR regexp_matches(r0, '^\\s*$') OR regexp_matches(r0, '[0-9]{{4}}')
+                           THEN CASE WHEN n >= 2 THEN coalesce(yr, '') || '/' || r1 END
+                      ELSE r0 END AS header
+       FROM h),
+rc AS (SELECT *, coalesce(max(CASE WHEN header = 'Resumido' THEN greatest(n - 4, 0) END)
+                              OVER (PARTITION BY sheet_id, exported_at), 0) AS n_records FROM hd),
+flags AS (
+    SELECT *,
+           col_idx >= 4 AND n > 4 AND n_records > 0 AS has_record_cell,
+           regexp_full_match(split_part(header, '/', 1), '[ \\t\\n\\x0b\\f\\r]*[+-]?[0-9]+[ \\t\\n\\x0b\\f\\r]*')
+               AND TRY_CAST(regexp_extract(split_part(header, '/', 1), '[+-]?[0-9]+') AS INTEGER) IS NOT NULL
+               AS year_ok,
+           lower(split_part(header, '/', 2)) IN ('jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set',
+                                                 'out', 'nov', 'dez') AS month_ok,
+           header = 'Data' AND len(list_filter(cells[5:4 + n_records],
+               lambda x: NOT (x IS NULL OR regexp_matches(x, '^\\s*$'))
+                    AND NOT (regexp_full_match(x, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
+                             OR regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?'))
+                    OR (NOT (x IS NULL OR regexp_matches(x, '^\\s*$'))
+                        AND try_strptime(x, {_DATE_FORMATS_SQL}) IS NULL))) > 0 AS bad_date_col
+    FROM rc),
+per AS (
+    SELECT sheet_id, exported_at,
+           NOT (bool_or(header = 'Resumido') AND bool_or(header = 'Status') AND bool_or(header = 'Data')
+                AND bool_or(header = 'Escritório')) IS NOT FALSE AS missing_column,
+           coalesce(bool_or(col_idx IS NOT NULL AND header IS NULL), false) AS missing_header,
+           count(header) > count(DISTINCT header) AS duplicate_header,
+           coalesce(bool_or(header IN ('Status', 'Data', 'Escritório') AND greatest(n - 4, 0) < n_records), false)
+               AS short_column,
+           coalesce(bool_or(has_record_cell AND NOT year_ok), false) AS bad_year,
+           coalesce(bool_or(has_record_cell AND NOT month_ok), false) AS bad_month,
+           coalesce(bool_or(bad_date_col), false) AS bad_date
+    FROM flags GROUP BY sheet_id, exported_at
+    UNION ALL
+    SELECT sheet_id, exported_at, true, false, false, false, false, false, false FROM e WHERE len(grid) = 0)
+SELECT sheet_id, exported_at, p AS problem FROM per,
+       LATERAL (SELECT unnest(['missing_column', 'missing_header', 'duplicate_header', 'short_column', 'bad_year',
+                               'bad_month', 'bad_date']) AS p,
+                       unnest([missing_column, missing_header, duplicate_header, short_column, bad_year, bad_month,
+                               bad_date]) AS f)
+WHERE f
+"""

@@ -15,6 +15,7 @@ PAIRS = {
     "contract_history": (contracts.contract_history_job, contracts.CONTRACT_HISTORY_SQL),
     "sheet_cells": (sheets.sheet_cells_job, sheets.SHEET_CELLS_SQL),
     "sheet_headers": (sheets.sheet_headers_job, sheets.SHEET_HEADERS_SQL),
+    "sheet_problems": (sheets.sheet_problems_job, sheets.SHEET_PROBLEMS_SQL),
     "cohort_value_retention": (cohorts.cohort_value_retention_job, cohorts.COHORT_VALUE_RETENTION_SQL),
     "cohort_contract_survival": (cohorts.cohort_contract_survival_job, cohorts.COHORT_CONTRACT_SURVIVAL_SQL),
     "contract_cohort_sizes": (cohorts.contract_cohort_sizes_job, cohorts.CONTRACT_COHORT_SIZES_SQL),
