@@ -661,20 +661,23 @@ FROM h
 _DATE_FORMATS_SQL = ("['%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%d/%m/%y', '%d/%m/%y %H:%M', "
                      "'%d/%m/%y %H:%M:%S', '%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']")
 
-SHEET_PROBLEMS_SQL = f"""
-WITH {_EXPORT_COLUMNS_SQL},
+_SHEET_RC_SQL = _EXPORT_COLUMNS_SQL + """,
 h AS (SELECT *, len(cells) AS n, cells[1] AS r0, cells[2] AS r1,
-             last_value(CASE WHEN regexp_matches(cells[1], '[0-9]{{4}}') THEN cells[1] END IGNORE NULLS)
+             last_value(CASE WHEN regexp_matches(cells[1], '[0-9]{4}') THEN cells[1] END IGNORE NULLS)
                  OVER (PARTITION BY sheet_id, exported_at ORDER BY col_idx
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS yr
       FROM cols),
 hd AS (SELECT *, CASE WHEN n = 0 THEN NULL
-                      WHEN r0 IS NULL OR regexp_matches(r0, '^\\s*$') OR regexp_matches(r0, '[0-9]{{4}}')
+                      WHEN r0 IS NULL OR regexp_matches(r0, '^\\s*$') OR regexp_matches(r0, '[0-9]{4}')
                            THEN CASE WHEN n >= 2 THEN coalesce(yr, '') || '/' || r1 END
                       ELSE r0 END AS header
        FROM h),
 rc AS (SELECT *, coalesce(max(CASE WHEN header = 'Resumido' THEN greatest(n - 4, 0) END)
-                              OVER (PARTITION BY sheet_id, exported_at), 0) AS n_records FROM hd),
+                              OVER (PARTITION BY sheet_id, exported_at), 0) AS n_records FROM hd)
+"""
+
+SHEET_PROBLEMS_SQL = f"""
+WITH {_SHEET_RC_SQL},
 flags AS (
     SELECT *,
            col_idx >= 4 AND n > 4 AND n_records > 0 AS has_record_cell,
@@ -711,3 +714,53 @@ SELECT sheet_id, exported_at, p AS problem FROM per,
                                bad_date]) AS f)
 WHERE f
 """
+
+_VALID_EXPORT_SQL = """NOT EXISTS (SELECT 1 FROM pr WHERE pr.sheet_id = {t}.sheet_id
+                                      AND pr.exported_at = {t}.exported_at)"""
+
+SHEET_EXPORT_VERSIONS_SQL = f"""
+WITH pr AS ({SHEET_PROBLEMS_SQL}),
+d AS (SELECT sheet_id, count(*) AS deliveries, count(DISTINCT exported_at) AS exports,
+             min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+      FROM sheet_grids GROUP BY sheet_id),
+x AS (SELECT DISTINCT sheet_id, exported_at FROM sheet_grids),
+v AS (SELECT sheet_id, count(*) AS valid_exports, max(exported_at) AS latest_valid_at
+      FROM x WHERE {_VALID_EXPORT_SQL.format(t="x")} GROUP BY sheet_id)
+SELECT d.sheet_id, CAST(d.deliveries AS BIGINT) AS deliveries, CAST(d.exports AS BIGINT) AS exports,
+       CAST(coalesce(v.valid_exports, 0) AS BIGINT) AS valid_exports, d.first_exported_at, d.last_exported_at,
+       v.latest_valid_at
+FROM d LEFT JOIN v USING (sheet_id)
+"""
+
+STATUS_TEXT_PROFILE_SQL = f"""
+WITH pr AS ({SHEET_PROBLEMS_SQL}), {_SHEET_RC_SQL},
+st AS (SELECT sheet_id, exported_at, unnest(cells[5:4 + n_records]) AS t FROM rc
+       WHERE header = 'Status' AND {_VALID_EXPORT_SQL.format(t="rc")})
+SELECT t AS status_text,
+       CAST(CASE WHEN upper(t) = 'CANCELADO' THEN 2 WHEN upper(t) IN ('DESISTENCIA', 'DESISTÊNCIA') THEN 3 ELSE 1 END
+            AS INTEGER) AS status,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT sheet_id || '|' || CAST(exported_at AS VARCHAR)) AS BIGINT) AS exports
+FROM st GROUP BY t
+"""
+
+_INT_SQL = "'[ \\t\\n\\x0b\\f\\r]*[+-]?[0-9]+[ \\t\\n\\x0b\\f\\r]*'"
+
+QUANTITY_PARSE_FAILURES_SQL = f"""
+WITH pr AS ({SHEET_PROBLEMS_SQL}), {_SHEET_RC_SQL},
+valid AS (SELECT sheet_id, exported_at FROM e WHERE {_VALID_EXPORT_SQL.format(t="e")}),
+mc AS (SELECT sheet_id, exported_at, unnest(cells[5:4 + least(n - 4, n_records)]) AS v FROM rc
+       WHERE col_idx >= 4 AND n > 4 AND {_VALID_EXPORT_SQL.format(t="rc")}),
+q AS (SELECT *, v IS NULL OR regexp_matches(v, '^\\s*$') AS blank,
+             CASE WHEN regexp_full_match(v, {_INT_SQL})
+                  THEN TRY_CAST(regexp_extract(v, '[+-]?[0-9]+') AS INTEGER) END AS parsed
+      FROM mc),
+per AS (SELECT sheet_id, exported_at, count(*) AS month_cells, count(*) FILTER (WHERE blank) AS blank_cells,
+               count(*) FILTER (WHERE NOT blank AND parsed IS NULL) AS invalid_cells,
+               count(*) FILTER (WHERE coalesce(parsed, 0) = 0) AS zero_cells
+        FROM q GROUP BY sheet_id, exported_at)
+SELECT valid.sheet_id, valid.exported_at,
+       CAST(coalesce(per.month_cells, 0) AS BIGINT) AS month_cells, CAST(coalesce(per.blank_cells, 0) AS BIGINT) AS blank_cells,
+       CAST(coalesce(per.invalid_cells, 0) AS BIGINT) AS invalid_cells, CAST(coalesce(per.zero_cells, 0) AS BIGINT) AS zero_cells
+FROM valid LEFT JOIN per USING (sheet_id, exported_at)
+"""

@@ -16,6 +16,9 @@ PAIRS = {
     "sheet_cells": (sheets.sheet_cells_job, sheets.SHEET_CELLS_SQL),
     "sheet_headers": (sheets.sheet_headers_job, sheets.SHEET_HEADERS_SQL),
     "sheet_problems": (sheets.sheet_problems_job, sheets.SHEET_PROBLEMS_SQL),
+    "sheet_export_versions": (sheets.sheet_export_versions_job, sheets.SHEET_EXPORT_VERSIONS_SQL),
+    "status_text_profile": (sheets.status_text_profile_job, sheets.STATUS_TEXT_PROFILE_SQL),
+    "quantity_parse_failures": (sheets.quantity_parse_failures_job, sheets.QUANTITY_PARSE_FAILURES_SQL),
     "cohort_value_retention": (cohorts.cohort_value_retention_job, cohorts.COHORT_VALUE_RETENTION_SQL),
     "cohort_contract_survival": (cohorts.cohort_contract_survival_job, cohorts.COHORT_CONTRACT_SURVIVAL_SQL),
     "contract_cohort_sizes": (cohorts.contract_cohort_sizes_job, cohorts.CONTRACT_COHORT_SIZES_SQL),
