@@ -328,3 +328,26 @@ SELECT accountant_id, CAST(count(*) AS BIGINT) AS billing_rows,
        CAST(count(DISTINCT billing_status) AS BIGINT) AS statuses, bool_or(billing_status IS NULL) AS has_null
 FROM accountant_billing GROUP BY accountant_id HAVING count(*) > 1
 """
+
+LIVE_LINK_COUNTS_SQL = """
+SELECT accountant_id, CAST(count(*) FILTER (WHERE deleted_at IS NULL) AS BIGINT) AS live_links,
+       CAST(count(DISTINCT CASE WHEN deleted_at IS NULL THEN organization_id END) AS BIGINT) AS organizations
+FROM accountant_organizations GROUP BY accountant_id
+"""
+
+CURRENT_SETTING_VALUES_SQL = """
+WITH kinds AS (SELECT reference_id, min(kind) AS reference_kind FROM (
+                   SELECT organization_id AS reference_id, 'organization' AS kind FROM organizations
+                   UNION ALL SELECT accountant_id, 'accountant' FROM accountants) GROUP BY reference_id),
+s AS (SELECT reference_id, lower(rtrim(setting_key)) AS setting_key, lower(rtrim(setting_value)) AS setting_value
+      FROM settings),
+v AS (SELECT reference_id, setting_key, setting_value, count(*) AS n FROM s GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY reference_id, setting_key
+                                   ORDER BY setting_value IS NULL, n DESC, setting_value DESC) AS rk,
+             sum(n) OVER (PARTITION BY reference_id, setting_key) AS total,
+             count(setting_value) OVER (PARTITION BY reference_id, setting_key) AS nd
+      FROM v)
+SELECT r.reference_id, k.reference_kind, r.setting_key, r.setting_value, CAST(r.total AS BIGINT) AS rows,
+       CAST(r.nd AS BIGINT) AS distinct_values, r.nd > 1 AS conflicting
+FROM r JOIN kinds k USING (reference_id) WHERE r.rk = 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortkit.plans import billing, billing_audit, cohorts, contracts, sheets
+from cohortkit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows
 
 PAIRS = {
@@ -16,6 +17,8 @@ PAIRS = {
     "sheet_cells": (sheets.sheet_cells_job, sheets.SHEET_CELLS_SQL),
     "sheet_headers": (sheets.sheet_headers_job, sheets.SHEET_HEADERS_SQL),
     "sheet_problems": (sheets.sheet_problems_job, sheets.SHEET_PROBLEMS_SQL),
+    "stream_portfolio_link_counts": (streaming.stream_portfolio_link_counts_job, billing_audit.LIVE_LINK_COUNTS_SQL),
+    "current_setting_values": (billing_audit.current_setting_values_job, billing_audit.CURRENT_SETTING_VALUES_SQL),
     "sheet_export_versions": (sheets.sheet_export_versions_job, sheets.SHEET_EXPORT_VERSIONS_SQL),
     "status_text_profile": (sheets.status_text_profile_job, sheets.STATUS_TEXT_PROFILE_SQL),
     "quantity_parse_failures": (sheets.quantity_parse_failures_job, sheets.QUANTITY_PARSE_FAILURES_SQL),
