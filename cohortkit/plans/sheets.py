@@ -764,3 +764,47 @@ SELECT valid.sheet_id, valid.exported_at,
        CAST(coalesce(per.invalid_cells, 0) AS BIGINT) AS invalid_cells, CAST(coalesce(per.zero_cells, 0) AS BIGINT) AS zero_cells
 FROM valid LEFT JOIN per USING (sheet_id, exported_at)
 """
+
+SHEET_COHORT_CELLS_SQL = f"""
+WITH pr AS ({SHEET_PROBLEMS_SQL}), {_SHEET_RC_SQL},
+valid AS (SELECT sheet_id, exported_at FROM e WHERE {_VALID_EXPORT_SQL.format(t="e")}),
+newest AS (SELECT sheet_id, max(exported_at) AS exported_at FROM valid GROUP BY sheet_id),
+lc AS (SELECT rc.* FROM rc JOIN newest USING (sheet_id, exported_at)),
+attrs AS (SELECT sheet_id, exported_at, max(n_records) AS n_records,
+                 first(cells) FILTER (WHERE header = 'Status') AS st,
+                 first(cells) FILTER (WHERE header = 'Data') AS dt
+          FROM lc GROUP BY sheet_id, exported_at),
+recs AS (SELECT sheet_id, exported_at, i, st[i] AS status_text, dt[i] AS entry_text
+         FROM attrs, LATERAL (SELECT unnest(range(5, 5 + n_records)) AS i)),
+typed AS (SELECT *,
+    CASE WHEN regexp_full_match(entry_text, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})( .*)?') THEN
+              make_date(CASE WHEN length(regexp_extract(entry_text, '^[0-9]+/[0-9]+/([0-9]+)', 1)) = 2
+                             THEN CASE WHEN CAST(regexp_extract(entry_text, '^[0-9]+/[0-9]+/([0-9]+)', 1) AS INTEGER) < 30
+                                       THEN 2000 ELSE 1900 END
+                                  + CAST(regexp_extract(entry_text, '^[0-9]+/[0-9]+/([0-9]+)', 1) AS INTEGER)
+                             ELSE CAST(regexp_extract(entry_text, '^[0-9]+/[0-9]+/([0-9]+)', 1) AS INTEGER) END,
+                        CAST(regexp_extract(entry_text, '^[0-9]+/([0-9]+)/', 1) AS INTEGER), 1)
+         WHEN regexp_full_match(entry_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( .*)?') THEN
+              make_date(CAST(substr(entry_text, 1, 4) AS INTEGER), CAST(substr(entry_text, 6, 2) AS INTEGER), 1)
+    END AS entry_month
+    FROM recs),
+active AS (SELECT * FROM typed
+           WHERE upper(status_text) NOT IN ('CANCELADO', 'DESISTENCIA', 'DESISTÊNCIA') AND entry_month IS NOT NULL),
+mc AS (SELECT lc.sheet_id, lc.exported_at, lc.header, j, lc.cells[j] AS v
+       FROM lc, LATERAL (SELECT unnest(range(5, 5 + least(lc.n - 4, lc.n_records))) AS j)
+       WHERE lc.col_idx >= 4 AND lc.n > 4),
+mq AS (SELECT sheet_id, exported_at, j,
+              make_date(CAST(trim(split_part(header, '/', 1)) AS INTEGER),
+                        list_position(['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov',
+                                       'dez'], lower(split_part(header, '/', 2))), 1) AS period,
+              coalesce(CASE WHEN regexp_full_match(v, {_INT_SQL})
+                            THEN TRY_CAST(regexp_extract(v, '[+-]?[0-9]+') AS INTEGER) END, 0) AS quantity
+       FROM mc),
+joined AS (SELECT a.entry_month AS cohort_d, m.period AS month_d, m.quantity
+           FROM active a JOIN mq m ON a.sheet_id = m.sheet_id AND a.exported_at = m.exported_at AND a.i = m.j
+           WHERE m.period >= a.entry_month)
+SELECT strftime(cohort_d, '%Y/%m') AS cohort, strftime(month_d, '%Y/%m') AS month,
+       CAST((year(month_d) - year(cohort_d)) * 12 + month(month_d) - month(cohort_d) AS INTEGER) AS age,
+       CAST(count(*) AS BIGINT) AS row_count, CAST(sum(quantity) AS BIGINT) AS value
+FROM joined GROUP BY cohort_d, month_d
+"""
