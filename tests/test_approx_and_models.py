@@ -124,3 +124,27 @@ def test_forecast_starts_after_latest_month(spark, root):
     per = Counter(r.cohort for r in f.collect())
     assert set(per.values()) == {6}
     assert set(per) == {r.cohort for r in cells.select("cohort").distinct().collect()}
+
+
+def test_held_out_labels_never_reach_training(spark, data_dir):
+    """Flipping the labels of held-out rows leaves every score unchanged."""
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    flipped = t.contracts.withColumn(
+        "status", F.when(F.col("contract_id") % 5 == 0, F.when(F.col("status") == 1, 2).otherwise(1))
+        .otherwise(F.col("status")))
+    a = models.contract_churn_scores(t.contracts, t.contract_months)
+    b = models.contract_churn_scores(flipped, t.contract_months)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+    held = F.substring(F.col("accountant_id"), -1, 1).isin("0", "1", "2")
+    billing_flipped = t.accountant_billing.withColumn(
+        "billing_status", F.when(held, F.when(F.col("billing_status") == 1, 0).otherwise(1))
+        .otherwise(F.col("billing_status")))
+
+    class Swapped:
+        def __getattr__(self, name):
+            return billing_flipped if name == "accountant_billing" else getattr(t, name)
+
+    p1 = models.paying_propensity_scores(t)
+    p2 = models.paying_propensity_scores(Swapped())
+    assert sorted(map(tuple, p1.collect())) == sorted(map(tuple, p2.collect()))
