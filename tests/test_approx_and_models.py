@@ -148,3 +148,33 @@ def test_held_out_labels_never_reach_training(spark, data_dir):
     p1 = models.paying_propensity_scores(t)
     p2 = models.paying_propensity_scores(Swapped())
     assert sorted(map(tuple, p1.collect())) == sorted(map(tuple, p2.collect()))
+
+
+def test_forecast_equals_chain_ladder_by_hand(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    cells = {(r.cohort, r.age): (r.month, r.value) for r in cohorts.cohort_cells(t.contracts, t.contract_months)
+             .collect()}
+    latest = max(m for m, _ in cells.values())
+
+    def months_between(a, b):
+        return (int(b[:4]) - int(a[:4])) * 12 + int(b[5:]) - int(a[5:])
+
+    num, den = defaultdict(int), defaultdict(int)
+    for (c, a), (m, v) in cells.items():
+        if m < latest and (c, a + 1) in cells:
+            num[a] += cells[(c, a + 1)][1]
+            den[a] += v
+    factor = {a: num[a] / den[a] for a in num if den[a] != 0}
+    want = {}
+    for c in {c for c, _ in cells}:
+        last = months_between(c, latest)
+        base = cells.get((c, last), (None, 0))[1]
+        g = 1.0
+        for h in range(1, 7):
+            g *= factor.get(last + h - 1, 1.0)
+            want[(c, last + h)] = base * g
+    got = {(r.cohort, r.age): r.forecast_value
+           for r in models.cohort_quantity_forecast(t.contracts, t.contract_months).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-6)
