@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph, by label propagation on DataFrames."""
+"""Connected components on DataFrames."""
 
 from __future__ import annotations
 
@@ -8,36 +8,52 @@ from pyspark.sql import functions as F
 from cohortkit.sources.storage import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
-    """Group ``node`` values that share a ``via`` value, directly or through a chain.
+def _fingerprint(edges: DataFrame) -> tuple:
+    """A value that differs between different sets of edges."""
+    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to")), F.bit_xor(F.xxhash64("to", "node"))).first()
+    return tuple(row)
+
 
-    Each node starts labelled with itself. A round sends every node's label to
-    its ``via`` values, keeps the smallest per ``via``, sends that back, and
-    keeps the smallest per node; then each label jumps to its own label's label,
-    which shortens long chains quickly. Rounds repeat until no label changes.
-    Intermediate labels are checkpointed to the shared checkpoint folder, so
-    the plan stays short and a lost executor recomputes one round only.
-    Returns ``node``, ``component_id`` (smallest node of the component) and
-    ``component_size``.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of the undirected graph with an edge for each row of ``edges``.
+
+    Alternates two steps. The large star links every neighbour above a node to
+    the smallest node of its neighbourhood, the small star does so for the
+    neighbours below. Both keep the components as they are, and the edges end
+    as one star around the smallest node of each component. The loop ends only
+    when a full round changes nothing. Edges are checkpointed to the shared
+    folder after each round, so the plan stays short. Returns ``node`` and
+    ``component_id`` (the smallest node) for every node but the smallest
+    one of each component.
     """
     checkpoint_root(edges.sparkSession)
+    now = (edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("to"))
+           .where(F.col("node") != F.col("to")).distinct().checkpoint())
+    before = None
+    while (state := _fingerprint(now)) != before:
+        before = state
+        both = now.unionByName(now.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        lowest = both.groupBy("node").agg(F.min("to").alias("low"))
+        large = (both.join(lowest, "node").where(F.col("to") > F.col("node"))
+                 .select(F.col("to").alias("node"), F.least("low", "node").alias("to")).distinct())
+        lowest = large.groupBy("node").agg(F.min("to").alias("low"))
+        small = large.join(lowest, "node").select(F.when(F.col("to") == F.col("low"), F.col("node"))
+                                                  .otherwise(F.col("to")).alias("node"), F.col("low").alias("to"))
+        now = small.distinct().checkpoint()
+    return now.select("node", F.col("to").alias("component_id"))
+
+
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """Group ``node`` values that share a ``via`` value, directly or through a chain.
+
+    Each node is linked to the smallest node of each of its ``via`` values, which
+    joins them without listing pairs. Returns ``node``, ``component_id`` (smallest
+    node of the component) and ``component_size``.
+    """
     pairs = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    pairs = pairs.checkpoint()
+    first = pairs.groupBy(via).agg(F.min(node).alias("_first"))
+    found = connected_components(pairs.join(first, via), node, "_first").withColumnRenamed("node", node)
     nodes = edges.select(node).where(F.col(node).isNotNull()).distinct()
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_min = pairs.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        back = pairs.join(via_min, via).groupBy(node).agg(F.min("label").alias("_in"))
-        step = labels.join(back, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col(f"b.{node}"), "left").select(
-            F.col(f"a.{node}").alias(node),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        hop = hop.checkpoint()
-        changed = hop.join(labels.withColumnRenamed("label", "_old"), node).where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = hop
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
+    labels = nodes.join(found, node, "left").withColumn("component_id", F.coalesce("component_id", node))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(node, "component_id", "component_size")
