@@ -17,9 +17,21 @@ def document_key() -> Column:
     As a struct it also equals itself where the id or the text is null. Exact
     repeats of a row share a key; rows that share only the id do not.
     """
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``key``, ``text`` and the whole row as ``row``, so no name of an input column can clash."""
-    return docs.select(document_key().alias("key"), F.col("text"), F.struct("*").alias("row"))
+    """``key``, ``text``, and all other columns as the struct ``row``, so that no column name can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(document_key().alias("key"), "text", F.struct(*others).alias("row"))
+
+
+def unpacked(frame: DataFrame, columns: list[str]) -> DataFrame:
+    """The inverse of ``packed``: the given columns, in that order, from ``text`` and ``row``."""
+    return frame.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns])
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose (``doc_id``, ``text_hash``) is not in ``keys``."""
+    gone = keys.select(F.struct("doc_id", "text_hash").alias("key")).distinct()
+    return unpacked(packed(docs).join(gone, "key", "left_anti"), docs.columns)
