@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table
+from cohortkit.llm.tables import read_table, without
+from cohortkit.sources.storage import run_folder, write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -47,7 +48,7 @@ def _repeat_starts(windows: str) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, with the measurements of its whole text.
+    """``doc_id``, ``text_hash`` and the measurements of the whole text of each row of ``docs``.
 
     A word is a run of characters other than space and the ASCII controls 9 to
     13. Null and empty texts have no words. ``n_repeat_words`` counts the words
@@ -56,13 +57,13 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     w = REPEAT_WINDOW
     words = docs.select(
-        F.struct("*").alias("row"),
+        "doc_id", F.xxhash64("text").alias("text_hash"),
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.when(text.rlike(f"[{SYMBOLS}]"), F.length(text) - F.length(F.translate(text, SYMBOLS, "")))
         .otherwise(0).cast("long").alias("n_symbols"))
     hashed = words.select(
-        "row", "n_symbols", F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "doc_id", "text_hash", "n_symbols", F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -91,11 +92,11 @@ def measure(docs: DataFrame) -> DataFrame:
         "starts", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-w).alias("last")),
         lambda a, s: F.struct((a["n"] + F.least(F.lit(w), s - a["last"])).alias("n"), s.alias("last")),
         lambda a: a["n"])
-    return starts.select("row", *MEASURES[:-1], F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
+    return starts.select("doc_id", "text_hash", *MEASURES[:-1], F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """``row``, the measurements, and ``failed_bits`` with one bit for each failed rule."""
+    """``measure`` with ``failed_bits``, which has one bit for each failed rule."""
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     failed = bits[0]
     for b in bits[1:]:
@@ -126,8 +127,9 @@ def ablations(ledger: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
 
 
 def keep_quality(docs: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
-    """The rows of ``docs`` that pass the policy, unchanged."""
-    return rule_ledger(docs).where(passes(version)).select("row.*")
+    """The rows of ``docs`` that pass the policy, unchanged. The ledger is stored first, so texts are measured once."""
+    ledger = write_table(rule_ledger(docs), run_folder(docs.sparkSession, "quality"))
+    return without(docs, ledger.where(~passes(version)))
 
 
 def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
@@ -135,5 +137,5 @@ def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     ledger = rule_ledger(read_table(spark, root, "documents"))
     base_failed = F.col("failed_bits").bitwiseAND(F.lit(rule_mask(BASE_RULES))) != 0
     return ledger.select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), passes().alias("kept"), "n_lines", "failed_bits")
