@@ -113,8 +113,9 @@ def anchor_filter(shared: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit for each anchor in ``shared``, some of which share a bit."""
     bit = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
     # pmod of the signed value equals the unsigned remainder, as the size is a power of two.
-    rows = shared.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    # Dealt out by part of the bitmap first, so that no part is built in several tasks.
+    placed = shared.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
+    rows = placed.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
     bits = np.zeros(FILTER_BITS >> 3, np.uint8)
     for r in rows:
         at = (r.bucket - 1) << 12

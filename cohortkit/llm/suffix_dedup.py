@@ -29,17 +29,23 @@ def _offsets(size: int) -> list[int]:
 
 
 def cover_ranks(eight: np.ndarray, n: int, size: int) -> np.ndarray:
-    """Ranks of the first ``size`` bytes at the cover positions below ``n``; ``eight`` has the eight bytes at each."""
+    """Ranks of at least the first ``size`` bytes at the cover positions below ``n``; ``eight`` has eight bytes at each.
+
+    Ranks of longer strings come from two ranks at a distance that is a multiple
+    of 3, so no other positions are needed.
+    """
     cover = np.flatnonzero(np.arange(n) % 3)
-    order = np.lexsort([eight[cover + at] for at in reversed(_offsets(size))])
-    cover = cover[order]
-    new = np.zeros(len(cover), bool)
-    for at in _offsets(size):
-        values = eight[cover + at]
-        new[1:] |= values[1:] != values[:-1]
-    ranks = np.zeros(n, np.int64)
-    ranks[cover] = np.cumsum(new)
-    return ranks
+    ranks = np.zeros(n + size + 3, np.int64)
+    keys, length = eight[cover], 8
+    while True:
+        order = np.argsort(keys)
+        keys = keys[order]
+        ranks[cover[order]] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]])) if n > 1 else 0
+        if length >= size:
+            return ranks
+        step = min(length // 3, -(-(size - length) // 3)) * 3
+        keys = ranks[cover] << 32 | ranks[cover + step]
+        length += step
 
 
 def sort_bucket(starts: np.ndarray, eight: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -63,7 +69,7 @@ def repeats_earlier(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, size
     n = len(text)
     padded = np.concatenate([text, np.zeros(size + 16, np.uint8)])
     eight = np.ndarray(n + size + 8, ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
-    ranks = np.concatenate([cover_ranks(eight, n, size), np.zeros(2, np.int64)])
+    ranks = cover_ranks(eight, n, size)
     found = []
     order = starts[np.argsort(text[starts], kind="stable")]
     for bucket in np.split(order, np.flatnonzero(np.diff(text[order])) + 1):
