@@ -328,7 +328,6 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
     """
     load = SheetLoad(grids).persist()
     layout = load.layout
-    offsets = None
     try:
         loaded = store.contracts().select(*EXPORT_KEYS).distinct()
         new_layout = layout.join(loaded, EXPORT_KEYS, "left_anti")
@@ -339,17 +338,17 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
 
         _append_missing_months(load, layout, existing_months, store)
 
-        new_valid = new_layout.where(F.size("problems") == 0)
+        # The exports to load are fixed in a table of their own. A plan over the store would see
+        # the contracts appended below, and take the exports for loaded before their months are in.
+        new_valid = write_table(new_layout.where(F.size("problems") == 0), run_folder(grids.sparkSession, "new_exports"))
         base = next_key((existing_contracts, "contract_id"), (store.contracts(), "contract_id"))
         month_base = next_key((existing_months, "contract_month_id"), (store.months(), "contract_month_id"))
-        offsets = dense_offsets(new_valid, EXPORT_KEYS, ["n_records", "n_month_cells"]).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        offsets = write_table(dense_offsets(new_valid, EXPORT_KEYS, ["n_records", "n_month_cells"]),
+                              run_folder(grids.sparkSession, "new_offsets"))
         contracts, months = load_rows(load, new_valid, base, month_base, offsets)
         append_table(contracts, store.contracts_path)
         append_table(months, store.months_path)
     finally:
-        if offsets is not None:
-            offsets.unpersist()
         load.release()
     return store.contracts(), store.months()
 

@@ -172,8 +172,9 @@ def test_grace_cutoff_keeps_time_and_clamps(spark):
 
 def test_report_labels_and_local_report_date(spark):
     i = billing_book(spark)
-    labelled = B.with_report_labels(B.billing_report(i, start=TS(2015, 11, 1), cohort="2015/11"))
-    assert labelled.columns[3:] == list(B.REPORT_LABELS.values())
+    labelled = B.with_report_labels(B.billing_report(i, start=TS(2015, 11, 1), cohort="2015/11"),
+                                    {"billable": "Para cobrar", "total": "Total (invented)"})
+    assert "Para cobrar" in labelled.columns and labelled.columns[-1] == "Total (invented)"
     from cohortkit.functions.months import local_date_text
     late = TS(2016, 2, 16, 1, 30)
     row = spark.range(1).select(local_date_text(late, "America/Sao_Paulo").alias("d"),

@@ -200,3 +200,21 @@ def test_each_failure_is_reported_and_blocks_the_load(spark, edit, problem):
     found = {r.problem for r in S.sheet_problems(grids).collect()}
     assert problem in found
     assert S.SheetLoad(grids).records().count() == 0
+
+
+def test_later_loads_into_a_store_bring_their_months(spark, sf001):
+    grids = read_sheet_grids(spark, sf001)
+    empty = [spark.createDataFrame([], SCHEMAS[t]) for t in ("contracts", "contract_months")]
+    part = F.pmod(F.xxhash64("sheet_id", "exported_at"), F.lit(3))
+    whole = S.ContractStore(spark, tempfile.mkdtemp(prefix="whole-"))
+    parts = S.ContractStore(spark, tempfile.mkdtemp(prefix="parts-"))
+    S.append_sheet_loads(grids, *empty, whole)
+    before = 0
+    for i in range(3):
+        S.append_sheet_loads(grids.where(part == i), *empty, parts)
+        assert parts.months().count() > before
+        before = parts.months().count()
+    columns = ["sheet_id", "exported_at", "row_idx", "col_idx", "period", "quantity"]
+    assert sorted(map(tuple, parts.months().select(*columns).collect())) == sorted(
+        map(tuple, whole.months().select(*columns).collect()))
+    assert parts.months().join(parts.contracts(), "contract_id", "left_anti").count() == 0
