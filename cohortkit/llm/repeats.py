@@ -150,14 +150,17 @@ def shared_pieces(docs: DataFrame, packed: DataFrame, units: Units) -> DataFrame
                 order = np.argsort(anchors)
                 parts = units.split(unpack(text.as_py()))
                 own = window_anchors(units.hashes(parts), units.window, units.anchor)
-                at = order[np.minimum(np.searchsorted(anchors, own, sorter=order), len(order) - 1)]
-                # Windows by group: -2 without one, -1 for those of large groups.
+                # Neighbouring windows mostly have the same anchor, which is looked up once for all of them.
+                firsts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1])
+                at = order[np.minimum(np.searchsorted(anchors, own[firsts], sorter=order), len(order) - 1)]
+                # The number of each window's group, -2 for none. The name -1 stands for all large groups.
                 numbers, names = pd.factorize(routes.fill_null(-1).to_numpy())
-                to = np.where(anchors[at] == own, numbers[at], -2)
-                edges = np.flatnonzero(np.diff(to)) + 1
-                for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(to)]):
-                    if end > start and to[start] != -2:
-                        route = int(names[to[start]])
+                to = np.where(anchors[at] == own[firsts], numbers[at], -2)
+                edges = np.concatenate([[0], np.flatnonzero(to[1:] != to[:-1]) + 1])
+                ends = [*firsts[edges[1:]].tolist(), len(own)]
+                for start, end, group in zip(firsts[edges].tolist(), ends, to[edges].tolist()):
+                    if group != -2:
+                        route = int(names[group])
                         rows.append((None if route == -1 else route, doc_id.as_py(), key.as_py(), start,
                                      units.join(parts[start:end + units.window - 1])))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
