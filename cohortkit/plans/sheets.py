@@ -6,14 +6,15 @@ notes, and data starts at row 4. The columns named ``Resumido``, ``Status``,
 ``Data`` and ``Escritório`` give one contract per row of ``Resumido``; every
 column from the fifth on is a month of quantities.
 
-Exports are deduplicated by (sheet_id, exported_at) with one shuffle; every
-later step (header fill, validation, records, month cells) works on data that
-is already partitioned by export, so it adds no further exchange of grid data.
+Headers, validation and the layout of an export need only two cells and a length
+of each column, so grids are not shuffled for them. Loads then read the grids of
+the exports they take.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +27,8 @@ from cohortkit.operators.keys import dense_offsets, next_key
 from cohortkit.operators.windows import forward_fill
 from cohortkit.plans.cohorts import cohort_cells
 from cohortkit.sources.sheets import read_sheet_grids
-from cohortkit.sources.storage import append_table, read_if_exists, run_folder, write_table
-from cohortkit.sources.tables import Tables
+from cohortkit.sources.storage import lasting_folder, run_folder, write_table
+from cohortkit.sources.tables import SCHEMAS, Tables
 
 EXPORT_KEYS = ["sheet_id", "exported_at"]
 #: Attribute column names, matched exactly.
@@ -57,9 +58,11 @@ MONTH_SCHEMA = T.StructType([
     T.StructField("contract_id", T.LongType()), T.StructField("contract_month_id", T.LongType()),
     T.StructField("period", T.DateType()), T.StructField("quantity", T.IntegerType()),
 ])
-QUARANTINE_SCHEMA = T.StructType([
+EXPORT_SCHEMA = T.StructType([
     T.StructField("sheet_id", T.StringType()), T.StructField("exported_at", T.TimestampNTZType()),
-    T.StructField("problems", T.ArrayType(T.StringType())),
+    T.StructField("problems", T.ArrayType(T.StringType())), T.StructField("n_records", T.LongType()),
+    T.StructField("n_month_cells", T.LongType()), T.StructField("first_contract_id", T.LongType()),
+    T.StructField("first_month_id", T.LongType()),
 ])
 
 
@@ -88,21 +91,25 @@ def skip_header_rows(cells: DataFrame, n: int = FIRST_DATA_ROW) -> DataFrame:
     return cells.where(F.col("row_idx") >= n)
 
 
-def export_columns(exports: DataFrame) -> DataFrame:
+def export_columns(grids: DataFrame) -> DataFrame:
     """One row per column of each export, with its resolved header and cell count.
 
     The header is '<year>/<row 1>' when row 0 is blank or holds four digits in
     a row, where the year is the latest such row-0 text in this or an earlier
     column ('' if none); otherwise it is row 0 itself. It is NULL when the
     column has no row 0, or needs row 1 and has none. An export with no columns
-    keeps one row with NULL ``col_idx``.
+    keeps one row with NULL ``col_idx``. ``bad_date_at`` is the place of the first
+    impossible date among the data cells of a date column, from 1.
     """
-    cols = exports.select(*EXPORT_KEYS, F.posexplode_outer("grid").alias("col_idx", "cells"))
+    cols = grids.select(*EXPORT_KEYS, F.posexplode_outer("grid").alias("col_idx", "cells"))
+    n_cells = F.greatest(F.coalesce(F.size("cells"), F.lit(0)), F.lit(0)).cast("int")
+    dates = F.slice("cells", FIRST_DATA_ROW + 1, n_cells)
     cols = cols.select(
-        *EXPORT_KEYS, F.col("col_idx").cast("int").alias("col_idx"), "cells",
-        F.coalesce(F.size("cells"), F.lit(0)).cast("int").alias("n_cells"),
-        F.get("cells", 0).alias("_row0"), F.get("cells", 1).alias("_row1"))
-    cols = cols.withColumn("n_cells", F.greatest(F.col("n_cells"), F.lit(0)))
+        *EXPORT_KEYS, F.col("col_idx").cast("int").alias("col_idx"), n_cells.alias("n_cells"),
+        F.get("cells", 0).alias("_row0"), F.get("cells", 1).alias("_row1"),
+        F.when(F.get("cells", 0) == DATA, F.array_position(F.transform(dates, bad_entry_date), True)).alias("bad_date_at"))
+    # By export at once, since the steps that follow need that too.
+    cols = cols.repartition(*EXPORT_KEYS).dropDuplicates([*EXPORT_KEYS, "col_idx"])
     year_text = F.when(has_four_digits("_row0"), F.col("_row0"))
     cols = forward_fill(cols, year_text, EXPORT_KEYS, ["col_idx"], "_year")
     needs_row1 = is_blank("_row0") | has_four_digits("_row0")
@@ -110,12 +117,12 @@ def export_columns(exports: DataFrame) -> DataFrame:
               .when(needs_row1, F.when(F.col("n_cells") >= 2,
                                        F.concat(F.coalesce(F.col("_year"), F.lit("")), F.lit("/"), F.col("_row1"))))
               .otherwise(F.col("_row0")))
-    return cols.select(*EXPORT_KEYS, "col_idx", "cells", "n_cells", header.alias("header"))
+    return cols.select(*EXPORT_KEYS, "col_idx", "n_cells", "bad_date_at", header.alias("header"))
 
 
 def sheet_headers(grids: DataFrame) -> DataFrame:
     """The resolved header of every column of every distinct export."""
-    cols = export_columns(distinct_exports(grids)).where(F.col("col_idx").isNotNull())
+    cols = export_columns(grids).where(F.col("col_idx").isNotNull())
     return cols.select(*EXPORT_KEYS, "col_idx", "header",
                        (F.col("col_idx") >= FIRST_MONTH_COLUMN).alias("is_month"))
 
@@ -131,7 +138,8 @@ def export_layout(columns: DataFrame) -> DataFrame:
     """Per export: where the attributes are, how many records and month cells, and its problems.
 
     ``problems`` lists every reason the load would stop on this export (empty
-    when it loads); the checks are those of ``PROBLEMS``.
+    when it loads); the checks are those of ``PROBLEMS``. ``columns`` has the header
+    of each column and the number of month cells in the columns before it.
     """
     part = Window.partitionBy(*EXPORT_KEYS)
     header = F.col("header")
@@ -141,7 +149,8 @@ def export_layout(columns: DataFrame) -> DataFrame:
     is_month = F.col("col_idx") >= FIRST_MONTH_COLUMN
     has_record_cell = is_month & (F.col("n_cells") > FIRST_DATA_ROW) & (F.col("n_records") > 0)
     month_cells = F.when(is_month, F.least(n_data, F.col("n_records"))).otherwise(0)
-    record_dates = F.slice("cells", FIRST_DATA_ROW + 1, F.col("n_records"))
+    earlier = part.orderBy("col_idx").rowsBetween(Window.unboundedPreceding, -1)
+    cols = cols.withColumn("before", F.coalesce(F.sum(month_cells).over(earlier), F.lit(0)).cast("long"))
     agg = cols.groupBy(*EXPORT_KEYS).agg(
         F.max("n_records").alias("n_records"),
         F.sum(month_cells).cast("long").alias("n_month_cells"),
@@ -153,7 +162,8 @@ def export_layout(columns: DataFrame) -> DataFrame:
         .alias("short_column"),
         (F.count_if(has_record_cell & header_year(header).isNull()) > 0).alias("bad_year"),
         (F.count_if(has_record_cell & header_month(header).isNull()) > 0).alias("bad_month"),
-        (F.count_if((header == DATA) & F.exists(record_dates, bad_entry_date)) > 0).alias("bad_date"),
+        (F.count_if((header == DATA) & F.col("bad_date_at").between(1, F.col("n_records"))) > 0).alias("bad_date"),
+        F.array_sort(F.collect_list(F.struct("col_idx", "header", "before"))).alias("columns"),
     )
     missing_column = ~(F.col("_has0") & F.col("_has1") & F.col("_has2") & F.col("_has3"))
     flags = {"missing_column": missing_column, **{p: F.col(p) for p in PROBLEMS[1:]}}
@@ -161,12 +171,12 @@ def export_layout(columns: DataFrame) -> DataFrame:
     return agg.select(
         *EXPORT_KEYS, "n_records", "n_month_cells",
         *[F.col(f"_idx{i}").alias(f"idx_{i}") for i in range(len(ATTRIBUTES))],
-        problems.alias("problems"))
+        problems.alias("problems"), "columns")
 
 
 def sheet_problems(grids: DataFrame) -> DataFrame:
     """One row per (export, problem) on which the load would stop."""
-    layout = export_layout(export_columns(distinct_exports(grids)))
+    layout = export_layout(export_columns(grids))
     return layout.select(*EXPORT_KEYS, F.explode("problems").alias("problem"))
 
 
@@ -176,50 +186,34 @@ def sheet_problems(grids: DataFrame) -> DataFrame:
 class SheetLoad:
     """The rows one set of exports loads: its contract records and their month cells.
 
-    Everything derives from the column-level frame (one row per export
-    column, holding that column's cells), built after the single
-    deduplication shuffle. ``persist`` keeps that frame for jobs that read it
-    several times; ``release`` frees it.
+    ``layout`` has one short row per export. Records and month cells are cut
+    from the grids at the places that it names.
     """
 
     def __init__(self, grids: DataFrame):
-        self.exports = distinct_exports(grids)
-        self.columns = export_columns(self.exports)
-        self.layout = export_layout(self.columns)
-
-    def persist(self) -> SheetLoad:
-        self.columns = self.columns.persist(StorageLevel.MEMORY_AND_DISK)
-        self.layout = export_layout(self.columns).persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def release(self) -> None:
-        self.layout.unpersist()
-        self.columns.unpersist()
+        self.grids = grids
+        self.layout = export_layout(export_columns(grids))
 
     def valid(self) -> DataFrame:
         return self.layout.where(F.size("problems") == 0)
 
+    def _exports(self, layout: DataFrame | None) -> DataFrame:
+        layout = self.valid() if layout is None else layout
+        places = layout.select(*EXPORT_KEYS, "n_records", "columns", *[f"idx_{i}" for i in range(len(ATTRIBUTES))])
+        return distinct_exports(self.grids.select(*EXPORT_KEYS, "grid").join(places, EXPORT_KEYS))
+
     def records(self, layout: DataFrame | None = None) -> DataFrame:
         """One row per record of the exports in ``layout`` (valid ones by default).
 
-        The four attribute columns of each export are gathered (one short row
-        per export), their data cells zipped position by position and
-        exploded, so each record row holds only its own cells.
-        ``status_text`` keeps the raw text.
+        The data cells of the four attribute columns are zipped position by
+        position and exploded. ``status_text`` keeps the raw text.
         """
-        layout = self.valid() if layout is None else layout
-        header = F.col("header")
-        attrs = self.columns.where(header.isin(*ATTRIBUTES)).groupBy(*EXPORT_KEYS).agg(
-            *[F.first(F.when(header == a, F.col("cells")), ignorenulls=True).alias(f"_a{i}")
-              for i, a in enumerate(ATTRIBUTES)])
-        x = attrs.join(layout.select(*EXPORT_KEYS, "n_records"), EXPORT_KEYS, "inner")
-
         def column(i: int) -> Column:
-            return F.slice(F.col(f"_a{i}"), FIRST_DATA_ROW + 1, F.col("n_records"))
+            return F.slice(F.get("grid", F.col(f"idx_{i}")), FIRST_DATA_ROW + 1, F.col("n_records"))
 
         zipped = F.arrays_zip(column(0).alias("short_name"), column(1).alias("status_text"),
                               column(2).alias("entry_text"), column(3).alias("office"))
-        rec = x.select(*EXPORT_KEYS, F.posexplode(zipped).alias("_i", "r"))
+        rec = self._exports(layout).select(*EXPORT_KEYS, F.posexplode(zipped).alias("_i", "r"))
         return rec.select(*EXPORT_KEYS, (F.col("_i") + FIRST_DATA_ROW).cast("int").alias("row_idx"),
                           "r.short_name", "r.status_text", "r.entry_text", "r.office")
 
@@ -229,18 +223,14 @@ class SheetLoad:
         Also returns ``month_offset``: the position of the cell among the
         export's month cells, column by column, used to number month rows.
         """
-        layout = self.valid() if layout is None else layout
-        before = Window.partitionBy(*EXPORT_KEYS).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, -1)
-        cols = self.columns.join(layout.select(*EXPORT_KEYS, "n_records"), EXPORT_KEYS, "inner")
-        cols = cols.where(F.col("col_idx") >= FIRST_MONTH_COLUMN)
-        n = F.least(_data_cells(F.col("n_cells")), F.col("n_records"))
-        cols = cols.withColumn("_n", n).withColumn(
-            "_before", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
-        cells = cols.select(*EXPORT_KEYS, "col_idx", "header", "_before",
-                            F.posexplode(F.slice("cells", FIRST_DATA_ROW + 1, F.col("_n"))).alias("_i", "value"))
+        cols = self._exports(layout).select(*EXPORT_KEYS, "n_records", "columns", F.posexplode("grid").alias("col_idx", "cells"))
+        cols = cols.where(F.col("col_idx") >= FIRST_MONTH_COLUMN).withColumn("c", F.get("columns", F.col("col_idx")))
+        n = F.least(_data_cells(F.size("cells")), F.col("n_records"))
+        cells = cols.select(*EXPORT_KEYS, F.col("col_idx").cast("int").alias("col_idx"), "c.header", "c.before",
+                            F.posexplode(F.slice("cells", FIRST_DATA_ROW + 1, n)).alias("_i", "value"))
         return cells.select(
             *EXPORT_KEYS, (F.col("_i") + FIRST_DATA_ROW).cast("int").alias("row_idx"), "col_idx", "header",
-            "value", (F.col("_before") + F.col("_i")).alias("month_offset"))
+            "value", (F.col("before") + F.col("_i")).alias("month_offset"))
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -282,103 +272,91 @@ def load_rows(load: SheetLoad, layout: DataFrame, contract_base: int, month_base
 
 
 class ContractStore:
-    """The folder a sheet load appends to: contracts, contract months and the quarantine list.
+    """A lasting folder of sheet loads: contracts, contract months, and one row per export.
 
-    Contracts keep their export (sheet_id, exported_at) and grid row, so a
-    restarted load knows which exports are already in and skips them.
+    Every load writes folders of its own, the one with its exports last. A load
+    that stopped before that is never read, and the next load takes its exports
+    again. One load may write at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def contracts_path(self) -> str:
-        return f"{self.path}/contracts"
-
-    @property
-    def months_path(self) -> str:
-        return f"{self.path}/contract_months"
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/exports/*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done) or []
+        paths = [f"{self.path}/{table}/{f.getPath().getParent().getName()}" for f in found]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.path}/quarantine"
+    def exports(self) -> DataFrame:
+        """Every export seen: its problems, and the first ids and numbers of its rows if it had none."""
+        return self._read("exports", EXPORT_SCHEMA)
 
     def contracts(self) -> DataFrame:
-        return read_if_exists(self.spark, self.contracts_path, CONTRACT_SCHEMA)
+        return self._read("contracts", CONTRACT_SCHEMA)
 
     def months(self) -> DataFrame:
-        return read_if_exists(self.spark, self.months_path, MONTH_SCHEMA)
+        return self._read("contract_months", MONTH_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return read_if_exists(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
+        """Exports that could not be loaded, with their problems."""
+        return self.exports().where(F.size("problems") > 0).select(*EXPORT_KEYS, "problems")
+
+    def add(self, contracts: DataFrame, months: DataFrame, exports: DataFrame) -> None:
+        """Write one load. It counts once its exports are written."""
+        load = uuid.uuid4().hex
+        for table, rows in (("contracts", contracts), ("contract_months", months), ("exports", exports)):
+            rows.write.parquet(f"{self.path}/{table}/{load}")
 
 
 def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing_months: DataFrame,
                        store: ContractStore) -> tuple[DataFrame, DataFrame]:
-    """Validate exports, quarantine bad ones, and append the others' contracts, then months.
+    """Validate exports and append the contracts and months of those without a problem.
 
     Every export is validated before any row is written; an export with a
-    problem only reaches the quarantine list. Exports whose contracts are
-    already in the store are skipped. Exports whose contracts went in but
-    whose months did not (a run stopped between the two writes) get their
-    months now, linked to the stored contract ids. New ids continue after the
-    largest id in the existing tables and in the store. Returns the store's
+    problem only reaches the quarantine list. Exports that the store has seen
+    are skipped. The ids of the first load continue after the largest id in the
+    existing tables, later ones after those in the store. Returns the store's
     contracts and months.
     """
-    load = SheetLoad(grids).persist()
-    layout = load.layout
-    try:
-        loaded = store.contracts().select(*EXPORT_KEYS).distinct()
-        new_layout = layout.join(loaded, EXPORT_KEYS, "left_anti")
-        quarantined = store.quarantine().select(*EXPORT_KEYS)
-        bad = new_layout.where(F.size("problems") > 0).select(*EXPORT_KEYS, "problems").join(
-            quarantined.distinct(), EXPORT_KEYS, "left_anti")
-        append_table(bad, store.quarantine_path)
-
-        _append_missing_months(load, layout, existing_months, store)
-
-        # The exports to load are fixed in a table of their own. A plan over the store would see
-        # the contracts appended below, and take the exports for loaded before their months are in.
-        new_valid = write_table(new_layout.where(F.size("problems") == 0), run_folder(grids.sparkSession, "new_exports"))
-        base = next_key((existing_contracts, "contract_id"), (store.contracts(), "contract_id"))
-        month_base = next_key((existing_months, "contract_month_id"), (store.months(), "contract_month_id"))
-        offsets = write_table(dense_offsets(new_valid, EXPORT_KEYS, ["n_records", "n_month_cells"]),
-                              run_folder(grids.sparkSession, "new_offsets"))
-        contracts, months = load_rows(load, new_valid, base, month_base, offsets)
-        append_table(contracts, store.contracts_path)
-        append_table(months, store.months_path)
-    finally:
-        load.release()
+    spark = grids.sparkSession
+    load = SheetLoad(grids)
+    seen = store.exports()
+    new = write_table(load.layout.join(seen.select(*EXPORT_KEYS), EXPORT_KEYS, "left_anti"), run_folder(spark, "new_exports"))
+    if not new.isEmpty():
+        valid = new.where(F.size("problems") == 0)
+        base, month_base = seen.agg(F.max(F.col("first_contract_id") + F.col("n_records")),
+                                    F.max(F.col("first_month_id") + F.col("n_month_cells"))).first()
+        if base is None:
+            base = next_key((existing_contracts, "contract_id"))
+            month_base = next_key((existing_months, "contract_month_id"))
+        offsets = write_table(dense_offsets(valid, EXPORT_KEYS, ["n_records", "n_month_cells"]),
+                              run_folder(spark, "new_offsets"))
+        exports = new.join(offsets, EXPORT_KEYS, "left").select(
+            *EXPORT_KEYS, "problems", F.col("n_records").cast("long").alias("n_records"), "n_month_cells",
+            (F.col("n_records_offset") + base).alias("first_contract_id"),
+            (F.col("n_month_cells_offset") + month_base).alias("first_month_id"))
+        store.add(*load_rows(load, valid, base, month_base, offsets), exports)
     return store.contracts(), store.months()
 
 
-def _append_missing_months(load: SheetLoad, layout: DataFrame, existing_months: DataFrame,
-                           store: ContractStore) -> None:
-    """Append the months of stored exports that have contracts but no months yet.
+def load_by_year(grids: DataFrame, store: ContractStore) -> DataFrame:
+    """Load exports year by year, oldest first, and return what the store then holds of each valid one.
 
-    Contract ids are dense per export in row order, so each export's stored
-    ids give back its base, and the months link to the stored contracts.
+    ``contracts`` and ``contract_months`` count its rows, and ``quantity`` is their
+    sum. Exports without records have zeros.
     """
-    months_in = store.months().select(*EXPORT_KEYS).distinct()
-    todo = (store.contracts().groupBy(*EXPORT_KEYS)
-            .agg(F.min(F.col("contract_id") - (F.col("row_idx") - FIRST_DATA_ROW)).alias("_contract_base"))
-            .join(months_in, EXPORT_KEYS, "left_anti"))
-    todo_layout = layout.join(todo, EXPORT_KEYS, "inner")
-    if todo_layout.isEmpty():
-        return
-    month_base = next_key((existing_months, "contract_month_id"), (store.months(), "contract_month_id"))
-    offsets = dense_offsets(todo_layout, EXPORT_KEYS, ["n_month_cells"])
-    cells = load.month_cells(todo_layout).join(offsets, EXPORT_KEYS).join(
-        todo_layout.select(*EXPORT_KEYS, "_contract_base"), EXPORT_KEYS)
-    months = cells.select(
-        *EXPORT_KEYS, "row_idx", "col_idx",
-        (F.col("_contract_base") + (F.col("row_idx") - FIRST_DATA_ROW)).alias("contract_id"),
-        (F.lit(month_base).cast("long") + F.col("n_month_cells_offset") + F.col("month_offset"))
-        .alias("contract_month_id"),
-        header_period("header").alias("period"),
-        parse_quantity("value").alias("quantity"))
-    append_table(months, store.months_path)
+    spark = grids.sparkSession
+    existing = [spark.createDataFrame([], SCHEMAS[t]) for t in ("contracts", "contract_months")]
+    years = grids.select(F.year("exported_at").alias("year")).distinct().orderBy("year").collect()
+    for (year,) in years:
+        append_sheet_loads(grids.where(F.year("exported_at") == year), *existing, store)
+    contracts = store.contracts().groupBy(*EXPORT_KEYS).agg(F.count("*").alias("contracts"))
+    months = store.months().groupBy(*EXPORT_KEYS).agg(F.count("*").alias("contract_months"),
+                                                      F.sum("quantity").alias("quantity"))
+    held = store.exports().where(F.size("problems") == 0).select(*EXPORT_KEYS)
+    return held.join(contracts, EXPORT_KEYS, "left").join(months, EXPORT_KEYS, "left").fillna(0)
 
 
 # Upserts by sheet ------------------------------------------------------------------
@@ -420,33 +398,26 @@ def upsert_latest_exports(grids: DataFrame, existing_contracts: DataFrame, exist
     if current is None:
         cur_c = spark.createDataFrame([], CONTRACT_SCHEMA)
         cur_m = spark.createDataFrame([], MONTH_SCHEMA)
+        held = cur_c.select(*EXPORT_KEYS)
     else:
         cur_c = spark.read.schema(CONTRACT_SCHEMA).parquet(f"{path}/v={current}/contracts")
         cur_m = spark.read.schema(MONTH_SCHEMA).parquet(f"{path}/v={current}/contract_months")
-    load = SheetLoad(grids).persist()
-    wanted = newest_valid_exports(load.layout)
-    try:
-        held = cur_c.select(*EXPORT_KEYS).distinct()
-        keep_keys = held.join(wanted.select(*EXPORT_KEYS), EXPORT_KEYS, "left_semi")
-        add = wanted.join(held, EXPORT_KEYS, "left_anti")
-        stale = held.join(wanted.select(*EXPORT_KEYS), EXPORT_KEYS, "left_anti")
-        if current is not None and not add.take(1) and not stale.take(1):
-            return cur_c, cur_m
-        base = next_key((existing_contracts, "contract_id"), (cur_c, "contract_id"))
-        month_base = next_key((existing_months, "contract_month_id"), (cur_m, "contract_month_id"))
-        offsets = dense_offsets(add, EXPORT_KEYS, ["n_records", "n_month_cells"]).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        new_c, new_m = load_rows(load, add, base, month_base, offsets)
-        out_c = cur_c.join(keep_keys, EXPORT_KEYS, "left_semi").unionByName(new_c)
-        out_m = cur_m.join(keep_keys, EXPORT_KEYS, "left_semi").unionByName(new_m)
-        version = 0 if current is None else current + 1
-        target = f"{path}/v={version}"
-        c = write_table(out_c, f"{target}/contracts")
-        m = write_table(out_m, f"{target}/contract_months")
-        offsets.unpersist()
-        return c, m
-    finally:
-        load.release()
+        held = spark.read.schema(cur_c.select(*EXPORT_KEYS).schema).parquet(f"{path}/v={current}/exports")
+    load = SheetLoad(grids)
+    wanted = write_table(newest_valid_exports(load.layout), run_folder(spark, "newest_exports"))
+    keys = wanted.select(*EXPORT_KEYS)
+    add = wanted.join(held, EXPORT_KEYS, "left_anti")
+    if current is not None and add.isEmpty() and held.join(keys, EXPORT_KEYS, "left_anti").isEmpty():
+        return cur_c, cur_m
+    base = next_key((existing_contracts, "contract_id"), (cur_c, "contract_id"))
+    month_base = next_key((existing_months, "contract_month_id"), (cur_m, "contract_month_id"))
+    offsets = write_table(dense_offsets(add, EXPORT_KEYS, ["n_records", "n_month_cells"]), run_folder(spark, "new_offsets"))
+    new_c, new_m = load_rows(load, add, base, month_base, offsets)
+    target = f"{path}/v={0 if current is None else current + 1}"
+    write_table(keys, f"{target}/exports")
+    # Months come last, since a version counts once they are written.
+    return (write_table(cur_c.join(keys, EXPORT_KEYS, "left_semi").unionByName(new_c), f"{target}/contracts"),
+            write_table(cur_m.join(keys, EXPORT_KEYS, "left_semi").unionByName(new_m), f"{target}/contract_months"))
 
 
 # Profiles of loads --------------------------------------------------------------
@@ -495,64 +466,59 @@ def sheet_export_versions(grids: DataFrame) -> DataFrame:
 def sheet_export_changes(grids: DataFrame) -> DataFrame:
     """What changed between successive valid exports of each spreadsheet.
 
-    Records are matched by grid row. One row per change: ``change`` is
-    'added' or 'removed' for a record or a month cell, or the name of the
-    field whose value changed ('short_name', 'status', 'entry_at', 'office',
-    'quantity'), with the old and new value as text. ``period`` is set for
-    month changes.
+    Records are matched by name and entry date, repeats in row order, and those
+    left over by grid row. So a row that moved is no change. There is one row per change:
+    ``change`` is 'added' or 'removed' for a record or a month cell, or the name
+    of the field whose value changed ('short_name', 'status', 'entry_at',
+    'office', 'quantity'), with the old and new value as text. ``period`` is set
+    for month changes. ``row_idx`` and ``previous_row_idx`` are the record's places.
     """
     load = SheetLoad(grids)
-    valid = load.valid()
-    order = Window.partitionBy("sheet_id").orderBy("exported_at")
-    chain = valid.select(*EXPORT_KEYS).withColumn("previous_at", F.lag("exported_at").over(order)).where(
-        F.col("previous_at").isNotNull())
-    recs = typed_records(load.records()).select(
-        *EXPORT_KEYS, "row_idx", "short_name", F.col("status").cast("string").alias("status"),
-        F.col("entry_at").cast("string").alias("entry_at"), "office")
     fields = ("short_name", "status", "entry_at", "office")
-    new = recs.join(chain, EXPORT_KEYS).select(
-        "sheet_id", "exported_at", "previous_at", "row_idx", *[F.col(f).alias(f"n_{f}") for f in fields])
-    old = recs.join(chain.select("sheet_id", F.col("exported_at").alias("next_at"),
-                                 F.col("previous_at").alias("exported_at")), EXPORT_KEYS).select(
-        "sheet_id", F.col("next_at").alias("exported_at"), F.col("exported_at").alias("previous_at"), "row_idx",
-        *[F.col(f).alias(f"o_{f}") for f in fields])
-    pair_keys = ["sheet_id", "exported_at", "previous_at", "row_idx"]
-    both = new.join(old, pair_keys, "full_outer")
-    null_s = F.lit(None).cast("string")
-    changes = [F.when(F.col("o_short_name").isNull() & F.col("n_short_name").isNotNull(),
-                      F.struct(F.lit("added").alias("change"), null_s.alias("old_value"),
-                               F.col("n_short_name").alias("new_value"))),
-               F.when(F.col("n_short_name").isNull() & F.col("o_short_name").isNotNull(),
-                      F.struct(F.lit("removed").alias("change"), F.col("o_short_name").alias("old_value"),
-                               null_s.alias("new_value")))]
-    present = F.col("o_short_name").isNotNull() & F.col("n_short_name").isNotNull()
-    for f in fields:
-        changes.append(F.when(present & ~F.col(f"o_{f}").eqNullSafe(F.col(f"n_{f}")),
-                              F.struct(F.lit(f).alias("change"), F.col(f"o_{f}").alias("old_value"),
-                                       F.col(f"n_{f}").alias("new_value"))))
-    rec_changes = both.select(*pair_keys, F.coalesce(F.col("n_short_name"), F.col("o_short_name")).alias("short_name"),
-                              F.explode(F.filter(F.array(*changes), lambda x: x.isNotNull())).alias("c"))
-    rec_changes = rec_changes.select(*pair_keys, "short_name", F.lit(None).cast("date").alias("period"), "c.*")
-
     cells = load.month_cells().select(*EXPORT_KEYS, "row_idx", header_period("header").alias("period"),
-                                      parse_quantity("value").alias("quantity"))
-    per = cells.groupBy(*EXPORT_KEYS, "row_idx", "period").agg(F.sum("quantity").cast("long").alias("q"))
-    new_q = per.join(chain, EXPORT_KEYS).select("sheet_id", "exported_at", "previous_at", "row_idx", "period",
-                                                F.col("q").alias("n_q"))
-    old_q = per.join(chain.select("sheet_id", F.col("exported_at").alias("next_at"),
-                                  F.col("previous_at").alias("exported_at")), EXPORT_KEYS).select(
-        "sheet_id", F.col("next_at").alias("exported_at"), F.col("exported_at").alias("previous_at"), "row_idx",
-        "period", F.col("q").alias("o_q"))
-    qboth = new_q.join(old_q, pair_keys + ["period"], "full_outer")
-    kind = (F.when(F.col("o_q").isNull(), F.lit("added")).when(F.col("n_q").isNull(), F.lit("removed"))
-            .when(F.col("o_q") != F.col("n_q"), F.lit("quantity")))
-    q_changes = qboth.where(kind.isNotNull()).join(
-        new.select(*pair_keys, F.col("n_short_name").alias("_n")).unionByName(
-            old.select(*pair_keys, F.col("o_short_name").alias("_n"))).groupBy(*pair_keys).agg(
-            F.first("_n").alias("short_name")), pair_keys, "left").select(
-        *pair_keys, "short_name", "period", kind.alias("change"),
-        F.col("o_q").cast("string").alias("old_value"), F.col("n_q").cast("string").alias("new_value"))
-    return rec_changes.unionByName(q_changes)
+                                      parse_quantity("value").cast("long").alias("quantity"))
+    months = cells.groupBy(*EXPORT_KEYS, "row_idx", "period").agg(F.sum("quantity").alias("quantity")).groupBy(
+        *EXPORT_KEYS, "row_idx").agg(F.map_from_entries(F.collect_list(F.struct("period", "quantity"))).alias("months"))
+    same = Window.partitionBy(*EXPORT_KEYS, "who").orderBy("row_idx")
+    records = write_table(
+        typed_records(load.records()).join(months, [*EXPORT_KEYS, "row_idx"], "left")
+        .withColumn("who", F.struct("short_name", "entry_at")).withColumn("copy", F.row_number().over(same))
+        .select(*EXPORT_KEYS, "who", "copy",
+                F.struct("row_idx", *[F.col(f).cast("string").alias(f) for f in fields], "months").alias("record")),
+        run_folder(grids.sparkSession, "export_records"))
+
+    order = Window.partitionBy("sheet_id").orderBy("exported_at")
+    pairs = load.valid().select(*EXPORT_KEYS, F.lag("exported_at").over(order).alias("previous_at")).where(
+        "previous_at is not null")
+    new = records.join(pairs, EXPORT_KEYS).withColumnRenamed("record", "new")
+    old = records.withColumnsRenamed({"exported_at": "previous_at", "record": "old"}).join(pairs, ["sheet_id", "previous_at"])
+    pair = ["sheet_id", "exported_at", "previous_at"]
+    both = new.join(old, [*pair, "who", "copy"], "full_outer").groupBy(
+        *pair, (F.col("new").isNotNull() & F.col("old").isNotNull()).alias("matched"),
+        F.coalesce("new.row_idx", "old.row_idx").alias("place")).agg(
+        F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
+
+    def change(kind: Column, old_value: Column, new_value: Column, period: Column) -> Column:
+        return F.struct(period.alias("period"), kind.alias("change"), old_value.cast("string").alias("old_value"),
+                        new_value.cast("string").alias("new_value"))
+
+    def kind(before: Column, after: Column, name: str) -> Column:
+        return F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise(name)
+
+    no_period = F.lit(None).cast("date")
+    name = [F.col("old.short_name"), F.col("new.short_name")]
+    one_sided = F.col("old").isNull() | F.col("new").isNull()
+    whole = F.when(one_sided, F.array(change(kind(F.col("old"), F.col("new"), ""), *name, no_period)))
+    values = F.array(*[F.when(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")),
+                              change(F.lit(f), F.col(f"old.{f}"), F.col(f"new.{f}"), no_period)) for f in fields])
+    none = F.create_map().cast("map<date,bigint>")
+    before, after = (F.coalesce(f"{side}.months", none) for side in ("old", "new"))
+    quantities = F.transform(F.array_union(F.map_keys(before), F.map_keys(after)), lambda p: F.when(
+        ~before[p].eqNullSafe(after[p]), change(kind(before[p], after[p], "quantity"), before[p], after[p], p)))
+    changes = F.array_compact(F.concat(F.coalesce(whole, values), quantities))
+    return both.select(*pair, F.col("new.row_idx").alias("row_idx"), F.col("old.row_idx").alias("previous_row_idx"),
+                       F.coalesce(*reversed(name)).alias("short_name"), F.explode(changes).alias("c")).select(
+        *pair, "row_idx", "previous_row_idx", "short_name", "c.*")
 
 
 # Jobs ----------------------------------------------------------------------------
@@ -576,7 +542,7 @@ def sheet_problems_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _append_job(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, root)
-    store = ContractStore(spark, run_folder(spark, "sheet_loads"))
+    store = ContractStore(spark, lasting_folder(spark, "sheet_loads"))
     return append_sheet_loads(read_sheet_grids(spark, root), t.contracts, t.contract_months, store)
 
 
@@ -592,10 +558,15 @@ def ingest_sheet_months_job(spark: SparkSession, root: str) -> DataFrame:
     return months.select(*MONTH_COLUMNS)
 
 
+def contract_store_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the exports year by year, and report what the store holds of each."""
+    return load_by_year(read_sheet_grids(spark, root), ContractStore(spark, lasting_folder(spark, "yearly_sheet_loads")))
+
+
 def _upsert_job(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, root)
     return upsert_latest_exports(read_sheet_grids(spark, root), t.contracts, t.contract_months,
-                                 run_folder(spark, "latest_sheet_loads"))
+                                 lasting_folder(spark, "latest_sheet_loads"))
 
 
 def latest_sheet_contracts_job(spark: SparkSession, root: str) -> DataFrame:

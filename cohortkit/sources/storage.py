@@ -40,6 +40,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, job: str) -> str:
+    """The folder in which ``job`` keeps its tables from run to run.
+
+    It lies under the session's ``spark.cohortkit.store``. Where that is unset, every run takes a new folder.
+    """
+    store = spark.conf.get("spark.cohortkit.store", None)
+    return f"{store.rstrip('/')}/{job}" if store else run_folder(spark, job)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return a scan of what was written."""
     df.write.mode(mode).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortkit.plans.cohorts import joined_since_entry
 from cohortkit.plans.sheets import CONTRACT_COLUMNS, ContractStore, append_sheet_loads
 from cohortkit.functions.months import month_age, month_label
-from cohortkit.sources.storage import read_if_exists, run_folder
+from cohortkit.sources.storage import lasting_folder, read_if_exists
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming.sources import stream_table
 
@@ -156,19 +156,19 @@ def run_stream_sheet_ingest(grids: DataFrame, existing_contracts: DataFrame, exi
 
 def stream_cohort_cells_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the month rows of ``root`` through the cohort cells and return the cells."""
-    folder = run_folder(spark, "stream_cohort_cells")
+    folder = lasting_folder(spark, "stream_cohort_cells")
     run_stream_cohort_cells(stream_table(spark, root, "contract_months"), Tables(spark, root).contracts, folder)
     return read_stream_cohort_cells(spark, folder)
 
 
 def stream_portfolio_link_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "stream_portfolio_link_counts")
+    folder = lasting_folder(spark, "stream_portfolio_link_counts")
     run_stream_link_counts(stream_table(spark, root, "accountant_organizations"), folder)
     return read_stream_link_counts(spark, folder)
 
 
 def stream_sheet_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "stream_sheet_ingest")
+    folder = lasting_folder(spark, "stream_sheet_ingest")
     t = Tables(spark, root)
     store = ContractStore(spark, f"{folder}/store")
     run_stream_sheet_ingest(stream_table(spark, root, "sheet_grids"), t.contracts, t.contract_months, store,

@@ -87,7 +87,7 @@ def test_export_changes_replay_to_the_next_export(spark, root, rules):
             state = dict(qty[(sid, prev)])
             for ch in changes:
                 if ch.sheet_id == sid and ch.exported_at == cur and ch.period is not None:
-                    key = (ch.row_idx, ch.period)
+                    key = (ch.previous_row_idx if ch.row_idx is None else ch.row_idx, ch.period)
                     if ch.change == "removed":
                         del state[key]
                     else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -91,21 +92,34 @@ def test_rerun_loads_nothing_twice(spark, root):
     assert q1 == S.sheet_problems(grids).select("sheet_id", "exported_at").distinct().count()
 
 
-def test_stop_between_the_two_writes_resumes_months(spark, root):
-    """A run that wrote contracts but not months gets its months, linked, on restart."""
+def test_a_load_that_stopped_is_done_again(spark, root):
+    """Contracts and months count only once the load's exports are written."""
     store = S.ContractStore(spark, tempfile.mkdtemp(prefix="store-") + "/s")
     grids = read_sheet_grids(spark, root)
     cons = spark.read.parquet(f"{root}/contracts.parquet")
     mons = spark.read.parquet(f"{root}/contract_months.parquet")
     load = S.SheetLoad(grids)
-    contracts, _ = S.load_rows(load, load.valid(), 10_000_000, 0)
-    contracts.write.parquet(store.contracts_path)
+    S.load_rows(load, load.valid(), 1, 1)[0].write.parquet(f"{store.path}/contracts/stopped")
+    assert store.contracts().count() == 0
     c, m = S.append_sheet_loads(grids, cons, mons, store)
-    assert c.count() == contracts.count()
-    link = {(r.sheet_id, r.exported_at, r.row_idx): r.contract_id for r in c.collect()}
-    rows = m.collect()
-    assert rows and all(link[(r.sheet_id, r.exported_at, r.row_idx)] == r.contract_id for r in rows)
+    assert c.count() == S.ingest_sheets_job(spark, root).count()
     assert m.count() == S.ingest_sheet_months_job(spark, root).count()
+    assert m.join(c, ["contract_id", "sheet_id", "exported_at", "row_idx"], "left_anti").count() == 0
+
+
+def test_yearly_loads_equal_one_load_and_repeat_without_change(spark, root):
+    grids = read_sheet_grids(spark, root)
+    store = S.ContractStore(spark, tempfile.mkdtemp(prefix="years-"))
+    got = sorted(map(tuple, S.load_by_year(grids, store).collect()))
+    assert got == sorted(map(tuple, S.load_by_year(grids, store).collect()))
+    want = {}
+    for key, grid in R.exports(f"{root}/sheet_grids.parquet").items():
+        if not R.problems(grid):
+            contracts, months = R.load(grid)
+            want[key] = (len(contracts), len(months), sum(m["quantity"] for m in months))
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got} == want
+    for rows, key in ((store.contracts(), "contract_id"), (store.months(), "contract_month_id")):
+        assert rows.count() == rows.select(key).distinct().count()
 
 
 def test_upsert_keeps_newest_valid_export_and_is_stable(spark, root):
@@ -218,3 +232,19 @@ def test_later_loads_into_a_store_bring_their_months(spark, sf001):
     assert sorted(map(tuple, parts.months().select(*columns).collect())) == sorted(
         map(tuple, whole.months().select(*columns).collect()))
     assert parts.months().join(parts.contracts(), "contract_id", "left_anti").count() == 0
+
+
+def test_headers_and_problems_move_no_grids(spark, sf0001):
+    grids = read_sheet_grids(spark, sf0001)
+    for frame in (S.sheet_headers(grids), S.sheet_problems(grids)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        above = plan[:plan.rindex("RepartitionByExpression")]
+        assert not re.search(r"\b(grid|cells)#", above)
+
+
+def test_a_row_inserted_at_the_top_is_the_only_change(spark):
+    # An invented record, put before those of the golden sheet.
+    later = [[*c[:4], new, *c[4:]] for c, new in zip(GOLDEN, ["Novo", "Ativo", "02/12/2017", "Norte", "6", "7", "8"])]
+    found = S.sheet_export_changes(grid_frame(spark, GOLDEN, later)).collect()
+    assert {(r.short_name, r.change, r.row_idx) for r in found} == {("Novo", "added", 4)}
+    assert sorted(r.new_value for r in found) == ["6", "7", "8", "Novo"]
