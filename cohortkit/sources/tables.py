@@ -84,6 +84,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("setting_key", _S, False),
         ("setting_value", _S, True),
     ),
+    "organization_history": _schema(
+        ("organization_id", _S, False),
+        ("replaced_at", _TS, False),
+        ("subscription_start_at", _TS, True),
+        ("subscription_end_at", _TS, True),
+        ("docs_enabled", _B, True),
+        ("docs_enabled_at", _TS, True),
+    ),
+    "setting_changes": _schema(
+        ("change_id", _L, False),
+        ("reference_id", _S, False),
+        ("setting_key", _S, False),
+        ("setting_value", _S, True),
+        ("removed", _B, False),
+        ("changed_at", _TS, False),
+    ),
 }
 
 
