@@ -181,19 +181,55 @@ def test_backoff_model_is_normalised(spark, docs, rows):
     scores = katz.score_documents(docs)
     assert scores.count() == len(rows)
     assert scores.where("score > 0 or score is null or isnan(score)").count() == 0
-    bigrams = spark.createDataFrame(
-        [(a, b, n) for a in range(4) for b, n in enumerate([1, 1, 2, 9][:a + 1])] + [(5, 3, 80)],
-        "context int, class int, n long")
+    bigrams = {a: dict(enumerate([1, 1, 2, 9][:a + 1])) for a in range(4)} | {5: {3: 80}}
+    times = collections.Counter(n for following in bigrams.values() for n in following.values())
+    factors = katz.discounts([times[r] for r in range(1, katz.DISCOUNTED + 2)])
     base = [0.4, 0.3, 0.1, 0.05, 0.15]
-    classes = spark.createDataFrame([(0, i, p) for i, p in enumerate(base)], "word long, class int, base double")
-    seen, weights = katz.backoff_model(bigrams, classes)
-    known = collections.defaultdict(dict)
-    for r in seen.collect():
-        known[r.context][r["class"]] = r.p
-    for r in weights.collect():
-        rest = sum(p for i, p in enumerate(base) if i not in known[r.context])
-        assert sum(known[r.context].values()) + r.weight * rest == pytest.approx(1)
-        assert r.weight > 0
+    for following in bigrams.values():
+        n = np.array(list(following.values()))
+        kept = katz.kept(n, factors)
+        seen = sum(base[i] for i in following)
+        total, weight = katz.backoff(n.sum(), (n - kept).sum(), seen, 1.0)
+        assert (kept / total).sum() + weight * (1 - seen) == pytest.approx(1)
+        assert weight > 0
+
+
+def test_backoff_scores_tell_all_words_apart(spark, monkeypatch):
+    monkeypatch.setattr(katz, "RANGE_TOKENS", 4000)
+    draw = random.Random(5)
+    # Invented texts with far more different words than occur often, in an order that repeats.
+    words = [f"w{i}" for i in range(9000)]
+    texts = [" ".join(words[k:k + 30] + draw.choices(words[:50], k=9)) for k in draw.choices(range(8970), k=900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = katz.score_documents(docs.repartition(5))
+
+    tokens = {i: [*t.split(), ""] for i, t in enumerate(texts)}
+    train = [t for i, t in tokens.items() if not katz.is_held_out(i)]
+    count = collections.Counter(w for t in train for w in t)
+    pairs = collections.Counter(p for t in train for p in zip(["", *t], t))
+    times = collections.Counter(pairs.values())
+    factor = dict(enumerate(katz.discounts([times[r] for r in range(1, katz.DISCOUNTED + 2)]), 1))
+    mass = sum(count.values()) + 0.5 * (len(count) + 1)
+    frequency = lambda w: (count[w] + 0.5) / mass
+    following = collections.defaultdict(dict)
+    for (a, b), n in pairs.items():
+        following[a][b] = n * factor.get(n, 1)
+
+    def probability(a, b):
+        if a not in following:
+            return frequency(b)
+        left = count[a] - sum(following[a].values())
+        total = count[a] + (left < 1e-9)
+        if b in following[a]:
+            return following[a][b] / total
+        return max(left, left < 1e-9) / total / (1 - sum(map(frequency, following[a]))) * frequency(b)
+
+    assert len(count) > 5000
+    for r in scores.collect():
+        t = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in count for w in t), sum(count.values()))
+        assert r.base_score == pytest.approx(sum(np.log10(frequency(w)) for w in t))
+        assert r.score == pytest.approx(sum(np.log10(probability(a, b)) for a, b in zip(["", *t], t)))
 
 
 def test_token_totals_count_each_batch_once(spark, docs, tmp_path):
