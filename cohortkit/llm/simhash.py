@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table, without
+from cohortkit.llm.tables import packed, read_table, unpacked
 from cohortkit.operators.graph import connected_components
 from cohortkit.sources.storage import run_folder, write_table
 
@@ -87,6 +87,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     Texts without words share the fingerprint zero and one group. Rows without
     an id belong to groups as others do; a group of such rows alone has no id.
     """
+    return _groups(docs, shingle_words, max_bits).drop("part")
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``near_duplicate_groups`` with ``part``, which tells groups without an id apart."""
     spark = docs.sparkSession
     found = write_table(fingerprints(docs, shingle_words), run_folder(spark, "simhash"))
     prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -94,18 +99,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     placed = prints.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component_id", "fingerprint").alias("part"))
     names = placed.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "part").select("fingerprint", "component_id")
-    return found.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = placed.join(names, "part").select("fingerprint", "component_id", "part")
+    return found.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "part")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` that come first in their group, unchanged.
+    """One row of each group of ``docs``, unchanged.
 
-    Kept are the rows with the group's smallest doc_id; of several rows with
-    that id, all. Rows without an id are kept.
+    Kept is the row with the smallest doc_id, and among those with that id, the
+    smallest hash of the text. Rows without an id come last. Of rows that share
+    both the id and the text, one is kept.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    first = _groups(docs, shingle_words, max_bits).groupBy("part").agg(F.min(order).alias("first"))
+    keys = first.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
+    return unpacked(packed(docs).join(keys, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:

@@ -127,7 +127,16 @@ def test_simhash_groups(docs, rows):
     want = sorted([(i, x, name(a)) for a, (i, x) in enumerate(prints)], key=str)
     got = simhash.near_duplicate_groups(docs).collect()
     assert sorted([(r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in got], key=str) == want
-    assert simhash.drop_near_duplicates(docs).columns == docs.columns
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    first = {min((i for b, (i, _) in enumerate(prints) if group[b] == g and i is not None)) for g in group}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(first)
+
+
+def test_one_row_is_left_of_near_duplicates_without_ids(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (None, "p q r s"), (4, "k l m n"), (4, "k l m n"), (None, "k l m n")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(4, "k l m n"), (None, "a b c d"), (None, "p q r s")]
 
 
 def test_lines_go_with_their_later_windows(spark):
