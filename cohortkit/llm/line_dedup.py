@@ -3,7 +3,9 @@
 Three consecutive lines form a window, and windows overlap. A window that
 occurs more than once anywhere is kept where it comes first, in the document
 with the smallest doc_id, and all lines that its later occurrences cover go.
-Single common lines therefore stay where their surroundings differ.
+Single common lines therefore stay where their surroundings differ. A text with
+fewer lines is one window, which only texts of the same lines repeat. Shorter
+runs that longer texts share stay.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ WINDOW_LINES = 3
 
 
 def line_windows(text: str | None, size: int = WINDOW_LINES) -> tuple[list[str], list[int], list[tuple[str, ...]]]:
-    """The lines of a text, the positions of those with a word, and the windows over the latter."""
+    """The lines of a text, the positions of those with a word, and the windows over the latter.
+
+    If there are fewer than ``size`` of them, they are one window.
+    """
     lines = (text or "").split("\n")
     at = [i for i, line in enumerate(lines) if line.strip(" \t\n\x0b\f\r")]
     full = [lines[i] for i in at]
-    return lines, at, list(zip(*[full[k:] for k in range(size)]))
+    return lines, at, [tuple(full)] if 0 < len(full) < size else list(zip(*[full[k:] for k in range(size)]))
 
 
 def window_rows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
@@ -74,7 +79,7 @@ def dedup_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """``docs`` packed (see ``packed``), with repeated lines cut from ``text``, and ``n_lines`` and ``n_removed``.
 
     Lines without a word do not count and stay. Texts with fewer than ``size``
-    lines never change. Rows without a doc_id neither lose lines to others nor
+    lines stay or go as a whole. Rows without a doc_id neither lose lines to others nor
     take them. Rows that share a doc_id do not take lines from each other.
     """
     windows = window_rows(docs, size)

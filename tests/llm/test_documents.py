@@ -145,6 +145,12 @@ def test_lines_go_with_their_later_windows(spark):
     assert {r.doc_id: r.text for r in done.collect()} == {0: texts[0], 1: "x\n\ny", 2: texts[2], 3: "p\nq\nr", 4: None}
 
 
+def test_copies_of_short_texts_go_as_a_whole(spark):
+    texts = ["a b", "a b\nc", "a b", "\na b\nc", "a b\nc\nd", "c", " "]
+    done = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.doc_id: r.text for r in done.collect()} == {i: texts[i] for i in (0, 1, 4, 5, 6)}
+
+
 def test_benchmark_windows(spark, docs, rows, monkeypatch):
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower()) for _, t, *_ in rows[:8]]
     near = words[2][:5] + words[2][6:14]
