@@ -51,9 +51,9 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def as_of_literal(as_of: dt.datetime) -> Column:
-    """The report clock as a zone-free timestamp literal."""
-    return ntz_literal(as_of)
+def as_of_literal(as_of: dt.datetime | Column) -> Column:
+    """The report clock as a zone-free timestamp: a literal, or the column itself where rows have clocks of their own."""
+    return as_of if isinstance(as_of, Column) else ntz_literal(as_of)
 
 
 def shift(c: ColumnLike, months: int = 0, days: int = 0) -> Column:
@@ -70,7 +70,7 @@ def shift(c: ColumnLike, months: int = 0, days: int = 0) -> Column:
     return out
 
 
-def grace_cutoff(as_of: dt.datetime) -> Column:
+def grace_cutoff(as_of: dt.datetime | Column) -> Column:
     """Oldest subscription end still inside the three-month grace period."""
     return shift(as_of_literal(as_of), months=-3, days=1)
 
