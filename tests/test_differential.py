@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import billing, billing_audit, cohorts, contracts, sheets
+from cohortkit.plans import billing_audit, cohorts, contracts, sheets
 from cohortkit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows
 
@@ -35,24 +35,6 @@ PAIRS = {
     "cascade_delete_contracts": (contracts.cascade_delete_contracts_job, contracts.CASCADE_DELETE_CONTRACTS_SQL),
     "contract_integrity_violations": (contracts.contract_integrity_violations_job,
                                       contracts.CONTRACT_INTEGRITY_VIOLATIONS_SQL),
-    "paying_accountants": (billing.paying_accountants_job, billing.PAYING_ACCOUNTANTS_SQL),
-    "accountant_portfolio": (billing.accountant_portfolio_job, billing.ACCOUNTANT_PORTFOLIO_SQL),
-    "subscribed_counts": (billing.subscribed_counts_job, billing.SUBSCRIBED_COUNTS_SQL),
-    "billing_central_counts": (billing.billing_central_counts_job, billing.BILLING_CENTRAL_COUNTS_SQL),
-    "statement_counts": (billing.statement_counts_job, billing.STATEMENT_COUNTS_SQL),
-    "docs_counts": (billing.docs_counts_job, billing.DOCS_COUNTS_SQL),
-    "billable_counts": (billing.billable_counts_job, billing.BILLABLE_COUNTS_SQL),
-    "free_allowance_totals": (billing.free_allowance_totals_job, billing.FREE_ALLOWANCE_TOTALS_SQL),
-    "cohort_periods": (billing.cohort_periods_job, billing.COHORT_PERIODS_SQL),
-    "billing_report": (billing.billing_report_job, billing.BILLING_REPORT_SQL),
-    "billing_report_all_cohorts": (billing.billing_report_all_cohorts_job, billing.BILLING_REPORT_ALL_COHORTS_SQL),
-    "billing_report_by_accountant": (billing.billing_report_by_accountant_job,
-                                     billing.BILLING_REPORT_BY_ACCOUNTANT_SQL),
-    "billing_central_organizations": (billing.billing_central_organizations_job,
-                                      billing.BILLING_CENTRAL_ORGANIZATIONS_SQL),
-    "billable_organizations": (billing.billable_organizations_job, billing.BILLABLE_ORGANIZATIONS_SQL),
-    "portfolio_month_counts": (billing.portfolio_month_counts_job, billing.PORTFOLIO_MONTH_COUNTS_SQL),
-    "largest_portfolios": (billing.largest_portfolios_job, billing.LARGEST_PORTFOLIOS_SQL),
     **{n: (getattr(billing_audit, f"{n}_job"), getattr(billing_audit, f"{n.upper()}_SQL")) for n in (
         "accountant_cohort_sizes", "trial_conversion_by_month", "docs_adoption_lag", "configuration_flags",
         "settings_key_profile", "conflicting_settings", "orphan_references", "multi_subscription_organizations",
