@@ -92,7 +92,8 @@ def roots(levels: list[DataFrame]) -> DataFrame:
 def with_paths(levels: list[DataFrame], above: DataFrame, arity: int = ARITY) -> DataFrame:
     """The leaves with ``path``: their siblings on each level, then the path that ``above`` has for their tree.
 
-    Paths are made from the top down, so each level joins only its own nodes with their parents.
+    Paths are made from the top down, so each level joins only its own nodes with their parents. All but the
+    leaves' are written as tables, which keeps the plans of deep trees short.
     """
     extra = [c for c in above.columns if c not in ("tree", "path")]
     known = None
@@ -103,7 +104,7 @@ def with_paths(levels: list[DataFrame], above: DataFrame, arity: int = ARITY) ->
             below = level.where("nodes > 1").withColumn("parent", F.floor(F.col("index") / arity)).join(parents, ["tree", "parent"])
             below = below.withColumn("path", F.concat(F.array(F.struct("left", "right")), "rest")).drop("parent", "rest")
             done = done.unionByName(below)
-        known = done
+        known = done if level is levels[0] else write_table(done, run_folder(level.sparkSession, "merkle_paths"))
     return known
 
 
