@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.months import month_start
 from cohortkit.operators.keys import rank_within_groups
-from cohortkit.plans.sheets import CONTRACT_COLUMNS, upsert_latest_exports
-from cohortkit.sources.sheets import read_sheet_grids
+from cohortkit.plans.latest_sheets import latest_sheets
+from cohortkit.plans.sheets import CONTRACT_COLUMNS
 from cohortkit.sources.storage import checkpoint_root, run_folder
 from cohortkit.sources.tables import Tables
 
@@ -85,7 +85,5 @@ def match_contracts(sheet_contracts: DataFrame, contracts: DataFrame) -> DataFra
 
 def contract_identity_matching_job(spark: SparkSession, root: str) -> DataFrame:
     """Match the newest valid export of each sheet to the contract table under ``root``."""
-    t = Tables(spark, root)
-    sheet_contracts, _ = upsert_latest_exports(read_sheet_grids(spark, root), t.contracts, t.contract_months,
-                                               run_folder(spark, "contract_identity_matching"))
-    return match_contracts(sheet_contracts, t.contracts)
+    store = latest_sheets(spark, root, run_folder(spark, "contract_identity_matching"))
+    return match_contracts(store.contracts(), Tables(spark, root).contracts)

@@ -25,9 +25,8 @@ from cohortkit.functions.text import has_four_digits, is_blank
 from cohortkit.operators.cleaning import clean_entry_dates, normalize_status
 from cohortkit.operators.keys import dense_offsets, next_key
 from cohortkit.operators.windows import forward_fill
-from cohortkit.plans.cohorts import cohort_cells
 from cohortkit.sources.sheets import read_sheet_grids
-from cohortkit.sources.storage import lasting_folder, run_folder, write_table
+from cohortkit.sources.storage import complete_folders, lasting_folder, run_folder, write_table
 from cohortkit.sources.tables import SCHEMAS, Tables
 
 EXPORT_KEYS = ["sheet_id", "exported_at"]
@@ -135,7 +134,7 @@ def _data_cells(n_cells: Column) -> Column:
 
 
 def export_layout(columns: DataFrame) -> DataFrame:
-    """Per export: where the attributes are, how many records and month cells, and its problems.
+    """Per export: its columns, how many records and month cells it has, and its problems.
 
     ``problems`` lists every reason the load would stop on this export (empty
     when it loads); the checks are those of ``PROBLEMS``. ``columns`` has the header
@@ -154,7 +153,6 @@ def export_layout(columns: DataFrame) -> DataFrame:
     agg = cols.groupBy(*EXPORT_KEYS).agg(
         F.max("n_records").alias("n_records"),
         F.sum(month_cells).cast("long").alias("n_month_cells"),
-        *[F.min(F.when(header == a, F.col("col_idx"))).alias(f"_idx{i}") for i, a in enumerate(ATTRIBUTES)],
         *[(F.count_if(header == a) > 0).alias(f"_has{i}") for i, a in enumerate(ATTRIBUTES)],
         (F.count_if(F.col("col_idx").isNotNull() & header.isNull()) > 0).alias("missing_header"),
         (F.count(header) > F.count_distinct(header)).alias("duplicate_header"),
@@ -170,7 +168,6 @@ def export_layout(columns: DataFrame) -> DataFrame:
     problems = F.filter(F.array(*[F.when(flags[p], F.lit(p)) for p in PROBLEMS]), lambda x: x.isNotNull())
     return agg.select(
         *EXPORT_KEYS, "n_records", "n_month_cells",
-        *[F.col(f"_idx{i}").alias(f"idx_{i}") for i in range(len(ATTRIBUTES))],
         problems.alias("problems"), "columns")
 
 
@@ -186,8 +183,8 @@ def sheet_problems(grids: DataFrame) -> DataFrame:
 class SheetLoad:
     """The rows one set of exports loads: its contract records and their month cells.
 
-    ``layout`` has one short row per export. Records and month cells are cut
-    from the grids at the places that it names.
+    ``layout`` has one short row per export. Grids stay where they are read:
+    each is cut into records and month cells there, and only these meet the layout.
     """
 
     def __init__(self, grids: DataFrame):
@@ -197,10 +194,10 @@ class SheetLoad:
     def valid(self) -> DataFrame:
         return self.layout.where(F.size("problems") == 0)
 
-    def _exports(self, layout: DataFrame | None) -> DataFrame:
+    def _of(self, layout: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """``rows`` of the exports in ``layout`` (valid ones by default), each with what the layout says."""
         layout = self.valid() if layout is None else layout
-        places = layout.select(*EXPORT_KEYS, "n_records", "columns", *[f"idx_{i}" for i in range(len(ATTRIBUTES))])
-        return distinct_exports(self.grids.select(*EXPORT_KEYS, "grid").join(places, EXPORT_KEYS))
+        return rows.join(layout.select(*EXPORT_KEYS, "n_records", "columns"), EXPORT_KEYS)
 
     def records(self, layout: DataFrame | None = None) -> DataFrame:
         """One row per record of the exports in ``layout`` (valid ones by default).
@@ -208,14 +205,18 @@ class SheetLoad:
         The data cells of the four attribute columns are zipped position by
         position and exploded. ``status_text`` keeps the raw text.
         """
-        def column(i: int) -> Column:
-            return F.slice(F.get("grid", F.col(f"idx_{i}")), FIRST_DATA_ROW + 1, F.col("n_records"))
+        named = self.grids.select(*EXPORT_KEYS, "grid", F.transform("grid", lambda c: F.get(c, F.lit(0))).alias("names"))
 
-        zipped = F.arrays_zip(column(0).alias("short_name"), column(1).alias("status_text"),
-                              column(2).alias("entry_text"), column(3).alias("office"))
-        rec = self._exports(layout).select(*EXPORT_KEYS, F.posexplode(zipped).alias("_i", "r"))
+        def column(name: str) -> Column:
+            cells = F.get("grid", F.array_position("names", F.lit(name)).cast("int") - 1)
+            return F.slice(cells, F.lit(FIRST_DATA_ROW + 1), F.greatest(F.size(cells), F.lit(0)))
+
+        zipped = F.arrays_zip(column(RESUMIDO).alias("short_name"), column(STATUS).alias("status_text"),
+                              column(DATA).alias("entry_text"), column(ESCRITORIO).alias("office"))
+        rec = self._of(layout, named.select(*EXPORT_KEYS, F.posexplode(zipped).alias("_i", "r"))).where("_i < n_records")
+        # Repeated deliveries are copies, and so are their rows.
         return rec.select(*EXPORT_KEYS, (F.col("_i") + FIRST_DATA_ROW).cast("int").alias("row_idx"),
-                          "r.short_name", "r.status_text", "r.entry_text", "r.office")
+                          "r.short_name", "r.status_text", "r.entry_text", "r.office").distinct()
 
     def month_cells(self, layout: DataFrame | None = None) -> DataFrame:
         """One row per record and month column with a cell at the record's row.
@@ -223,14 +224,12 @@ class SheetLoad:
         Also returns ``month_offset``: the position of the cell among the
         export's month cells, column by column, used to number month rows.
         """
-        cols = self._exports(layout).select(*EXPORT_KEYS, "n_records", "columns", F.posexplode("grid").alias("col_idx", "cells"))
-        cols = cols.where(F.col("col_idx") >= FIRST_MONTH_COLUMN).withColumn("c", F.get("columns", F.col("col_idx")))
-        n = F.least(_data_cells(F.size("cells")), F.col("n_records"))
-        cells = cols.select(*EXPORT_KEYS, F.col("col_idx").cast("int").alias("col_idx"), "c.header", "c.before",
-                            F.posexplode(F.slice("cells", FIRST_DATA_ROW + 1, n)).alias("_i", "value"))
-        return cells.select(
-            *EXPORT_KEYS, (F.col("_i") + FIRST_DATA_ROW).cast("int").alias("row_idx"), "col_idx", "header",
-            "value", (F.col("before") + F.col("_i")).alias("month_offset"))
+        cols = self.grids.select(*EXPORT_KEYS, F.posexplode("grid").alias("col_idx", "cells")).where(F.col("col_idx") >= FIRST_MONTH_COLUMN)
+        cells = cols.select(*EXPORT_KEYS, "col_idx", F.posexplode(F.slice("cells", F.lit(FIRST_DATA_ROW + 1), F.size("cells"))).alias("_i", "value"))
+        held = self._of(layout, cells).where("_i < n_records").withColumn("c", F.get("columns", F.col("col_idx")))
+        return held.select(
+            *EXPORT_KEYS, (F.col("_i") + FIRST_DATA_ROW).cast("int").alias("row_idx"), F.col("col_idx").cast("int").alias("col_idx"),
+            "c.header", "value", (F.col("c.before") + F.col("_i")).alias("month_offset")).distinct()
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -284,9 +283,7 @@ class ContractStore:
         self.path = path.rstrip("/")
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/exports/*/_SUCCESS")
-        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done) or []
-        paths = [f"{self.path}/{table}/{f.getPath().getParent().getName()}" for f in found]
+        paths = [f"{self.path}/{table}/{load}" for load in complete_folders(self.spark, f"{self.path}/exports")]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def exports(self) -> DataFrame:
@@ -316,9 +313,8 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
 
     Every export is validated before any row is written; an export with a
     problem only reaches the quarantine list. Exports that the store has seen
-    are skipped. The ids of the first load continue after the largest id in the
-    existing tables, later ones after those in the store. Returns the store's
-    contracts and months.
+    are skipped. New ids continue after the largest in the store and in the
+    existing tables. Returns the store's contracts and months.
     """
     spark = grids.sparkSession
     load = SheetLoad(grids)
@@ -328,9 +324,8 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
         valid = new.where(F.size("problems") == 0)
         base, month_base = seen.agg(F.max(F.col("first_contract_id") + F.col("n_records")),
                                     F.max(F.col("first_month_id") + F.col("n_month_cells"))).first()
-        if base is None:
-            base = next_key((existing_contracts, "contract_id"))
-            month_base = next_key((existing_months, "contract_month_id"))
+        base = max(base or 0, next_key((existing_contracts, "contract_id")))
+        month_base = max(month_base or 0, next_key((existing_months, "contract_month_id")))
         offsets = write_table(dense_offsets(valid, EXPORT_KEYS, ["n_records", "n_month_cells"]),
                               run_folder(spark, "new_offsets"))
         exports = new.join(offsets, EXPORT_KEYS, "left").select(
@@ -369,57 +364,6 @@ def newest_valid_exports(layout: DataFrame) -> DataFrame:
     return valid.join(newest, EXPORT_KEYS, "left_semi")
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    versions = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                f"{path}/{name}/contract_months/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
-def upsert_latest_exports(grids: DataFrame, existing_contracts: DataFrame, existing_months: DataFrame,
-                          path: str) -> tuple[DataFrame, DataFrame]:
-    """Keep, for each sheet, only the rows of its newest valid export.
-
-    The tables live in numbered versions under ``path``. A new version keeps
-    the rows of sheets whose newest valid export is unchanged (ids included),
-    drops the rows of replaced exports and adds the newest exports' rows with
-    fresh ids. Rerunning on the same exports writes nothing and returns the
-    same rows. Returns the current contracts and months.
-    """
-    spark = grids.sparkSession
-    current = _latest_version(spark, path)
-    if current is None:
-        cur_c = spark.createDataFrame([], CONTRACT_SCHEMA)
-        cur_m = spark.createDataFrame([], MONTH_SCHEMA)
-        held = cur_c.select(*EXPORT_KEYS)
-    else:
-        cur_c = spark.read.schema(CONTRACT_SCHEMA).parquet(f"{path}/v={current}/contracts")
-        cur_m = spark.read.schema(MONTH_SCHEMA).parquet(f"{path}/v={current}/contract_months")
-        held = spark.read.schema(cur_c.select(*EXPORT_KEYS).schema).parquet(f"{path}/v={current}/exports")
-    load = SheetLoad(grids)
-    wanted = write_table(newest_valid_exports(load.layout), run_folder(spark, "newest_exports"))
-    keys = wanted.select(*EXPORT_KEYS)
-    add = wanted.join(held, EXPORT_KEYS, "left_anti")
-    if current is not None and add.isEmpty() and held.join(keys, EXPORT_KEYS, "left_anti").isEmpty():
-        return cur_c, cur_m
-    base = next_key((existing_contracts, "contract_id"), (cur_c, "contract_id"))
-    month_base = next_key((existing_months, "contract_month_id"), (cur_m, "contract_month_id"))
-    offsets = write_table(dense_offsets(add, EXPORT_KEYS, ["n_records", "n_month_cells"]), run_folder(spark, "new_offsets"))
-    new_c, new_m = load_rows(load, add, base, month_base, offsets)
-    target = f"{path}/v={0 if current is None else current + 1}"
-    write_table(keys, f"{target}/exports")
-    # Months come last, since a version counts once they are written.
-    return (write_table(cur_c.join(keys, EXPORT_KEYS, "left_semi").unionByName(new_c), f"{target}/contracts"),
-            write_table(cur_m.join(keys, EXPORT_KEYS, "left_semi").unionByName(new_m), f"{target}/contract_months"))
-
-
 # Profiles of loads --------------------------------------------------------------
 
 
@@ -563,23 +507,6 @@ def contract_store_loads_job(spark: SparkSession, root: str) -> DataFrame:
     return load_by_year(read_sheet_grids(spark, root), ContractStore(spark, lasting_folder(spark, "yearly_sheet_loads")))
 
 
-def _upsert_job(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, root)
-    return upsert_latest_exports(read_sheet_grids(spark, root), t.contracts, t.contract_months,
-                                 lasting_folder(spark, "latest_sheet_loads"))
-
-
-def latest_sheet_contracts_job(spark: SparkSession, root: str) -> DataFrame:
-    contracts, _ = _upsert_job(spark, root)
-    return contracts.select(*CONTRACT_COLUMNS)
-
-
-def sheet_cohort_cells_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort cells of the newest valid export of each sheet."""
-    contracts, months = _upsert_job(spark, root)
-    return cohort_cells(contracts, months)
-
-
 def status_text_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return status_text_profile(read_sheet_grids(spark, root))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import billing_audit, cohorts, contracts, sheets
+from cohortkit.plans import billing_audit, cohorts, contracts, latest_sheets, sheets
 from cohortkit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows
 
@@ -17,7 +17,7 @@ PAIRS = {
     "sheet_cells": (sheets.sheet_cells_job, sheets.SHEET_CELLS_SQL),
     "sheet_headers": (sheets.sheet_headers_job, sheets.SHEET_HEADERS_SQL),
     "sheet_problems": (sheets.sheet_problems_job, sheets.SHEET_PROBLEMS_SQL),
-    "sheet_cohort_cells": (sheets.sheet_cohort_cells_job, sheets.SHEET_COHORT_CELLS_SQL),
+    "sheet_cohort_cells": (latest_sheets.sheet_cohort_cells_job, sheets.SHEET_COHORT_CELLS_SQL),
     "stream_portfolio_link_counts": (streaming.stream_portfolio_link_counts_job, billing_audit.LIVE_LINK_COUNTS_SQL),
     "current_setting_values": (billing_audit.current_setting_values_job, billing_audit.CURRENT_SETTING_VALUES_SQL),
     "sheet_export_versions": (sheets.sheet_export_versions_job, sheets.SHEET_EXPORT_VERSIONS_SQL),

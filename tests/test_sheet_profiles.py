@@ -93,14 +93,3 @@ def test_export_changes_replay_to_the_next_export(spark, root, rules):
                     else:
                         state[key] = int(ch.new_value)
             assert state == qty[(sid, cur)]
-
-
-def test_sheet_cohort_cells_equal_cells_of_latest_loads(spark, root):
-    t = Tables(spark, root)
-    c, m = S.upsert_latest_exports(read_sheet_grids(spark, root), t.contracts, t.contract_months,
-                                   tempfile.mkdtemp(prefix="latest-") + "/t")
-    want = sorted(map(tuple, cohorts.cohort_cells(c, m).collect()))
-    got = sorted(map(tuple, S.sheet_cohort_cells_job(spark, root).collect()))
-    assert got == want
-    assert m.join(c, "contract_id", "left_anti").count() == 0
-    assert m.count() > 0

@@ -122,41 +122,6 @@ def test_yearly_loads_equal_one_load_and_repeat_without_change(spark, root):
         assert rows.count() == rows.select(key).distinct().count()
 
 
-def test_upsert_keeps_newest_valid_export_and_is_stable(spark, root):
-    path = tempfile.mkdtemp(prefix="latest-") + "/t"
-    grids = read_sheet_grids(spark, root)
-    cons = spark.read.parquet(f"{root}/contracts.parquet")
-    mons = spark.read.parquet(f"{root}/contract_months.parquet")
-    c1, m1 = S.upsert_latest_exports(grids, cons, mons, path)
-    ex = R.exports(f"{root}/sheet_grids.parquet")
-    newest = {}
-    for (sid, ts), g in ex.items():
-        if not R.problems(g) and (sid not in newest or ts > newest[sid]):
-            newest[sid] = ts
-    keys = {(r.sheet_id, r.exported_at) for r in c1.select("sheet_id", "exported_at").distinct().collect()}
-    assert keys == set(newest.items())
-    before = (sorted(map(tuple, c1.collect())), sorted(map(tuple, m1.collect())))
-    c2, m2 = S.upsert_latest_exports(grids, cons, mons, path)
-    assert (sorted(map(tuple, c2.collect())), sorted(map(tuple, m2.collect()))) == before
-
-
-def test_upsert_replaces_an_older_export(spark, root):
-    path = tempfile.mkdtemp(prefix="latest-") + "/t"
-    grids = read_sheet_grids(spark, root)
-    cons = spark.read.parquet(f"{root}/contracts.parquet")
-    mons = spark.read.parquet(f"{root}/contract_months.parquet")
-    newest = grids.groupBy("sheet_id").agg(F.max("exported_at").alias("exported_at"))
-    older = grids.join(newest, ["sheet_id", "exported_at"], "left_anti")
-    S.upsert_latest_exports(older, cons, mons, path)
-    c, m = S.upsert_latest_exports(grids, cons, mons, path)
-    want = S.upsert_latest_exports(grids, cons, mons, tempfile.mkdtemp(prefix="latest-") + "/u")[0]
-    cols = ["sheet_id", "exported_at", "row_idx", "short_name", "status", "entry_at", "office"]
-    assert sorted(map(tuple, c.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
-    ids = [r.contract_id for r in c.collect()]
-    assert len(ids) == len(set(ids))
-    assert m.join(c.select("contract_id"), "contract_id", "left_anti").count() == 0
-
-
 # The golden sheet: an invented tab with every trap of the load.
 GOLDEN = [
     ["Resumido", "", "", "", "Alfa", "Beta", "Gama", "Delta", "Eco", "Fox", "Golf"],
@@ -242,6 +207,29 @@ def test_headers_and_problems_move_no_grids(spark, sf0001):
         assert not re.search(r"\b(grid|cells)#", above)
 
 
+def shuffled_columns(frame) -> set[str]:
+    """The names of all columns that the plan of ``frame`` sends through a shuffle."""
+    found, nodes = set(), [frame._jdf.queryExecution().executedPlan().inputPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found |= {node.output().apply(i).name() for i in range(node.output().size())}
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_loads_shuffle_no_grids(spark, sf0001):
+    load = S.SheetLoad(read_sheet_grids(spark, sf0001))
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for frame in S.load_rows(load, load.valid(), 1, 1):
+            moved = shuffled_columns(frame)
+            assert {"exported_at", "columns"} <= moved and not moved & {"grid", "cells", "names"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+
+
 def test_a_row_inserted_at_the_top_is_the_only_change(spark):
     # An invented record, put before those of the golden sheet.
     later = [[*c[:4], new, *c[4:]] for c, new in zip(GOLDEN, ["Novo", "Ativo", "02/12/2017", "Norte", "6", "7", "8"])]
