@@ -26,7 +26,7 @@ from cohortkit.operators.cleaning import clean_entry_dates, normalize_status
 from cohortkit.operators.keys import dense_offsets, next_key
 from cohortkit.operators.windows import forward_fill
 from cohortkit.sources.sheets import read_sheet_grids
-from cohortkit.sources.storage import complete_folders, lasting_folder, run_folder, write_table
+from cohortkit.sources.storage import complete_folders, lasting_folder, read_if_exists, run_folder, write_table
 from cohortkit.sources.tables import SCHEMAS, Tables
 
 EXPORT_KEYS = ["sheet_id", "exported_at"]
@@ -300,6 +300,10 @@ class ContractStore:
         """Exports that could not be loaded, with their problems."""
         return self.exports().where(F.size("problems") > 0).select(*EXPORT_KEYS, "problems")
 
+    def unreadable_files(self) -> DataFrame:
+        """Raw files that were no exports, with their path and content."""
+        return read_if_exists(self.spark, f"{self.path}/unreadable_files", "path string, content string")
+
     def add(self, contracts: DataFrame, months: DataFrame, exports: DataFrame) -> None:
         """Write one load. It counts once its exports are written."""
         load = uuid.uuid4().hex
@@ -347,6 +351,11 @@ def load_by_year(grids: DataFrame, store: ContractStore) -> DataFrame:
     years = grids.select(F.year("exported_at").alias("year")).distinct().orderBy("year").collect()
     for (year,) in years:
         append_sheet_loads(grids.where(F.year("exported_at") == year), *existing, store)
+    return held_exports(store)
+
+
+def held_exports(store: ContractStore) -> DataFrame:
+    """What ``store`` holds of each valid export: ``contracts``, ``contract_months`` and their summed ``quantity``."""
     contracts = store.contracts().groupBy(*EXPORT_KEYS).agg(F.count("*").alias("contracts"))
     months = store.months().groupBy(*EXPORT_KEYS).agg(F.count("*").alias("contract_months"),
                                                       F.sum("quantity").alias("quantity"))
@@ -354,6 +363,27 @@ def load_by_year(grids: DataFrame, store: ContractStore) -> DataFrame:
     return held.join(contracts, EXPORT_KEYS, "left").join(months, EXPORT_KEYS, "left").fillna(0)
 
 
+def load_grid_files(files: DataFrame, store: ContractStore) -> DataFrame:
+    """Load raw grid files (see ``scan_grid_files``) into ``store``, and say what became of each.
+
+    Unreadable files go to the store's ``unreadable_files`` with their path and
+    content; exports with a problem go to its quarantine. Neither stops the load of others. ``outcome`` is
+    'unreadable', 'rejected' or 'loaded', and the counts are 0 unless loaded. Files are parsed once.
+    """
+    spark = files.sparkSession
+    files = write_table(files, run_folder(spark, "grid_files"))
+    broken = files.where("unreadable is not null").select("path", F.col("unreadable").alias("content"))
+    broken.join(store.unreadable_files(), ["path", "content"], "left_anti").write.mode("append").parquet(f"{store.path}/unreadable_files")
+    readable = files.where("unreadable is null").select(*SCHEMAS["sheet_grids"].names)
+    existing = [spark.createDataFrame([], SCHEMAS[t]) for t in ("contracts", "contract_months")]
+    append_sheet_loads(readable, *existing, store)
+    report = files.select(*EXPORT_KEYS, F.col("unreadable").isNotNull().alias("broken")).join(held_exports(store), EXPORT_KEYS, "left")
+    outcome = F.when(F.col("broken"), "unreadable").when(F.col("contracts").isNull(), "rejected").otherwise("loaded")
+    counts = ("contracts", "contract_months", "quantity")
+    return report.select(*EXPORT_KEYS, outcome.alias("outcome"), *[
+        F.when(outcome == "loaded", F.col(c)).otherwise(0).cast("long").alias(c) for c in counts])
+
+
 # Upserts by sheet ------------------------------------------------------------------
 
 

@@ -22,16 +22,23 @@ def read_sheet_grids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_grid_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON grid files (one export per file) in the shape of the exports table.
+    """Raw grid files under ``path``, one export each, in the shape of the exports table.
 
-    The file path becomes ``sheet_id`` and the file's modification time
-    ``exported_at``; a file without ``values`` is an export with no columns.
+    Folders tell which export a file holds: ``sheet_id=<id>/exported_at=<time>/<any name>``.
+    A file that isn't one whole JSON object has no ``grid``, and ``unreadable`` holds its
+    content. A file without ``values`` is an export with no columns. ``path`` is the
+    file's own. Spark passes over files without any bytes.
     """
-    raw = spark.read.schema(GRID_FILE_SCHEMA).option("multiLine", True).json(path)
-    return raw.select(
-        F.col("_metadata.file_path").alias("sheet_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-        F.coalesce(F.col("range"), F.lit("")).alias("sheet_range"),
-        F.coalesce(F.col("majorDimension"), F.lit("COLUMNS")).alias("major_dimension"),
-        F.coalesce(F.col("values"), F.array().cast(SCHEMAS["sheet_grids"]["grid"].dataType)).alias("grid"),
-    )
+    schema = "value string, sheet_id string, exported_at timestamp_ntz"
+    raw = spark.read.schema(schema).text(path, wholetext=True)
+    # As a list, so that anything after the object shows as an error or as a second item.
+    read = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(GRID_FILE_SCHEMA))
+    items = raw.select("sheet_id", "exported_at", F.col("_metadata.file_path").alias("path"), "value", read.alias("items"))
+    whole = (F.size("items") == 1) & F.get("items", F.lit(0)).isNotNull()
+    files = items.select("*", F.when(whole, F.get("items", F.lit(0))).alias("file"))
+    no_columns = F.array().cast(SCHEMAS["sheet_grids"]["grid"].dataType)
+    return files.select(
+        "sheet_id", "exported_at", F.coalesce("file.range", F.lit("")).alias("sheet_range"),
+        F.coalesce("file.majorDimension", F.lit("COLUMNS")).alias("major_dimension"),
+        F.when(F.col("file").isNotNull(), F.coalesce("file.values", no_columns)).alias("grid"),
+        "path", F.when(F.col("file").isNull(), F.col("value")).alias("unreadable"))

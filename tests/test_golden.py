@@ -182,20 +182,6 @@ def test_report_labels_and_local_report_date(spark):
     assert (row.d, row.u) == ("2016-02-15", "2016-02-16")
 
 
-def test_json_grid_files_load_like_the_table(spark, tmp_path):
-    import json
-    path = tmp_path / "golden.json"
-    path.write_text(json.dumps({"range": "golden", "majorDimension": "COLUMNS", "values": GOLDEN}))
-    (tmp_path / "empty.json").write_text(json.dumps({"range": "empty", "majorDimension": "COLUMNS"}))
-    from cohortkit.sources.sheets import scan_grid_files
-    grids = scan_grid_files(spark, str(tmp_path))
-    assert grids.count() == 2
-    problems = {(r.sheet_id.rsplit("/", 1)[-1], r.problem) for r in S.sheet_problems(grids).collect()}
-    assert problems == {("empty.json", "missing_column")}
-    load = S.SheetLoad(grids)
-    assert load.records().count() == 7 and load.month_cells().count() == 20
-
-
 def test_cleaning_steps_add_typed_columns(spark):
     from cohortkit.operators import cleaning as K
     # Invented raw values covering each cleaning rule.

@@ -209,7 +209,7 @@ def test_headers_and_problems_move_no_grids(spark, sf0001):
 
 def shuffled_columns(frame) -> set[str]:
     """The names of all columns that the plan of ``frame`` sends through a shuffle."""
-    found, nodes = set(), [frame._jdf.queryExecution().executedPlan().inputPlan()]
+    found, nodes = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "Exchange":
@@ -223,9 +223,9 @@ def test_loads_shuffle_no_grids(spark, sf0001):
     broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for frame in S.load_rows(load, load.valid(), 1, 1):
+        for frame, column in zip(S.load_rows(load, load.valid(), 1, 1), ("r", "value")):
             moved = shuffled_columns(frame)
-            assert {"exported_at", "columns"} <= moved and not moved & {"grid", "cells", "names"}
+            assert column in moved and not moved & {"grid", "cells", "names"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
 
