@@ -16,9 +16,9 @@ GRID_FILE_SCHEMA = T.StructType([
 ])
 
 
-def read_sheet_grids(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered exports table, read with its explicit schema."""
-    return scan_table(spark, root, "sheet_grids")
+def read_sheet_grids(spark: SparkSession, root: str, table: str = "sheet_grids") -> DataFrame:
+    """A table of delivered exports, read with its explicit schema."""
+    return scan_table(spark, root, table)
 
 
 def scan_grid_files(spark: SparkSession, path: str) -> DataFrame:

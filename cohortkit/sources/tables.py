@@ -102,6 +102,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Further spreadsheets, which people keep editing, in the same form.
+SCHEMAS["revised_sheets"] = SCHEMAS["sheet_grids"]
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (one Parquet file or folder per table)."""

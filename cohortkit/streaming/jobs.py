@@ -85,7 +85,7 @@ def compact_change_log(spark: SparkSession, path: str, schema: str, keys: list[s
     return int(upto)
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> None:
+def run_query(query_writer, checkpoint: str, once: bool) -> None:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     q = writer.start()
@@ -106,7 +106,7 @@ def run_stream_cohort_cells(months: DataFrame, contracts: DataFrame, folder: str
     cells = joined.groupBy("cohort_d", "month_d").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(F.col("quantity").cast("long")).alias("value"))
     writer = cells.writeStream.outputMode("update").foreachBatch(_append_changes(f"{folder}/cells"))
-    _run(writer, f"{folder}/checkpoint", once)
+    run_query(writer, f"{folder}/checkpoint", once)
 
 
 def read_stream_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def run_stream_link_counts(links: DataFrame, folder: str, once: bool = True) ->
     pairs = links.groupBy("accountant_id", "organization_id").agg(
         F.count_if(F.col("deleted_at").isNull()).alias("live_links"))
     writer = pairs.writeStream.outputMode("update").foreachBatch(_append_changes(f"{folder}/pairs"))
-    _run(writer, f"{folder}/checkpoint", once)
+    run_query(writer, f"{folder}/checkpoint", once)
 
 
 def read_stream_link_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def run_stream_sheet_ingest(grids: DataFrame, existing_contracts: DataFrame, exi
     def load(batch: DataFrame, batch_id: int) -> None:
         append_sheet_loads(batch, existing_contracts, existing_months, store)
 
-    _run(grids.writeStream.foreachBatch(load), checkpoint, once)
+    run_query(grids.writeStream.foreachBatch(load), checkpoint, once)
 
 
 # Jobs ----------------------------------------------------------------------
