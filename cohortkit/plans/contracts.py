@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.months import month_age
-from cohortkit.functions.parsing import ACTIVE, WITHDRAWN
+from cohortkit.functions.parsing import ACTIVE
 from cohortkit.operators.joins import nest_history
 from cohortkit.sources.storage import run_folder, write_table
 from cohortkit.sources.tables import Tables
@@ -22,12 +22,31 @@ def contract_history(contracts: DataFrame, months: DataFrame) -> DataFrame:
     return nest_history(contracts, months)
 
 
+def orphan_months(contracts: DataFrame, months: DataFrame) -> DataFrame:
+    """Month rows whose contract isn't in ``contracts``; rows without a contract id are none.
+
+    Both tables first turn their ids into bitmaps, one bit per id in blocks of 32,768 ids, and only these are shuffled.
+    A block in which the months have an id more holds orphans, and only rows of such
+    blocks are joined. This suits ids that lie close together, as loads give them out.
+    """
+    def blocks(rows: DataFrame) -> DataFrame:
+        ids = rows.where("contract_id is not null").groupBy(F.bitmap_bucket_number("contract_id").alias("block"))
+        return ids.agg(F.bitmap_construct_agg(F.bitmap_bit_position("contract_id")).alias("bits"))
+
+    known = blocks(contracts).withColumn("known", F.bitmap_count("bits"))
+    both = known.unionByName(blocks(months), allowMissingColumns=True).groupBy("block").agg(
+        F.bitmap_count(F.bitmap_or_agg("bits")).alias("all"), F.coalesce(F.max("known"), F.lit(0)).alias("known"))
+    suspect = both.where(F.col("all") > F.col("known")).select("block")
+
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.bitmap_bucket_number("contract_id")).join(suspect, "block", "left_semi").drop("block")
+    return within(months).join(within(contracts.select("contract_id")), "contract_id", "left_anti")
+
+
 def contract_integrity_violations(contracts: DataFrame, months: DataFrame) -> DataFrame:
     """Duplicate primary keys, NULLs in required columns and orphan month rows.
 
-    One row per (table_name, row_key, problem); empty for clean tables. Keys are
-    counted with grouped aggregates, and orphans found with an anti join against
-    the distinct contract ids.
+    One row per (table_name, row_key, problem); empty for clean tables.
     """
     def dup(df: DataFrame, table: str, key: str) -> DataFrame:
         return (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
@@ -41,10 +60,8 @@ def contract_integrity_violations(contracts: DataFrame, months: DataFrame) -> Da
         return df.where(cond).select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
                                      F.lit("null_required").alias("problem"))
 
-    known = contracts.select("contract_id").where(F.col("contract_id").isNotNull()).distinct()
-    orphans = (months.where(F.col("contract_id").isNotNull()).join(known, "contract_id", "left_anti")
-               .select(F.lit("contract_months").alias("table_name"), F.col("contract_month_id").alias("row_key"),
-                       F.lit("orphan").alias("problem")))
+    orphans = orphan_months(contracts, months).select(
+        F.lit("contract_months").alias("table_name"), F.col("contract_month_id").alias("row_key"), F.lit("orphan").alias("problem"))
     parts = [
         dup(contracts, "contracts", "contract_id"),
         nulls(contracts, "contracts", "contract_id", ["contract_id", "status"]),
@@ -59,13 +76,6 @@ def contract_integrity_violations(contracts: DataFrame, months: DataFrame) -> Da
     return out.distinct()
 
 
-def cascade_delete(contracts: DataFrame, months: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove the contracts in ``ids`` (one column ``contract_id``) and all their month rows."""
-    gone = ids.select("contract_id").distinct()
-    return (contracts.join(gone, "contract_id", "left_anti").select(*contracts.columns),
-            months.join(gone, "contract_id", "left_anti").select(*months.columns))
-
-
 def monthly_quantity_totals(contracts: DataFrame, months: DataFrame) -> DataFrame:
     """Month rows, distinct contracts and 64-bit quantity per (period, contract status).
 
@@ -184,16 +194,6 @@ def contract_integrity_violations_job(spark: SparkSession, root: str) -> DataFra
     return write_table(out, f"{run_folder(spark, 'contract_integrity_violations')}/violations")
 
 
-def cascade_delete_contracts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Delete withdrawn contracts with their months; write both survivors to a new folder."""
-    t = Tables(spark, root)
-    ids = t.contracts.where(F.col("status") == WITHDRAWN).select("contract_id")
-    kept_contracts, kept_months = cascade_delete(t.contracts, t.contract_months, ids)
-    folder = run_folder(spark, "cascade_delete_contracts")
-    write_table(kept_contracts, f"{folder}/contracts")
-    return write_table(kept_months, f"{folder}/contract_months")
-
-
 def monthly_quantity_totals_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return monthly_quantity_totals(t.contracts, t.contract_months)

@@ -97,3 +97,14 @@ def assert_same_rows(spark_df, sql: str, root: str, columns=None):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs duckdb {w}"
+
+
+def shuffled_columns(frame) -> set[str]:
+    """The names of all columns that the plan of ``frame`` sends through a shuffle."""
+    found, nodes = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found |= {node.output().apply(i).name() for i in range(node.output().size())}
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

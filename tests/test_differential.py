@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import billing_audit, cohorts, contracts, latest_sheets, sheets
+from cohortkit.plans import billing_audit, cohorts, contract_tables, contracts, latest_sheets, sheets
 from cohortkit.streaming import jobs as streaming
 from tests.conftest import assert_same_rows
 
@@ -32,7 +32,7 @@ PAIRS = {
     "contract_quantity_movements": (contracts.contract_quantity_movements_job,
                                     contracts.CONTRACT_QUANTITY_MOVEMENTS_SQL),
     "top_contracts_by_quantity": (contracts.top_contracts_by_quantity_job, contracts.TOP_CONTRACTS_BY_QUANTITY_SQL),
-    "cascade_delete_contracts": (contracts.cascade_delete_contracts_job, contracts.CASCADE_DELETE_CONTRACTS_SQL),
+    "cascade_delete_contracts": (contract_tables.cascade_delete_contracts_job, contracts.CASCADE_DELETE_CONTRACTS_SQL),
     "contract_integrity_violations": (contracts.contract_integrity_violations_job,
                                       contracts.CONTRACT_INTEGRITY_VIOLATIONS_SQL),
     **{n: (getattr(billing_audit, f"{n}_job"), getattr(billing_audit, f"{n.upper()}_SQL")) for n in (

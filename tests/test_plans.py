@@ -73,11 +73,10 @@ def test_integrity_finds_each_kind_of_violation(spark):
     ]
 
 
-def test_cascade_delete_removes_months_of_deleted_contracts(spark, sf0001):
-    t = Tables(spark, sf0001)
-    ids = t.contracts.where("status = 3").select("contract_id")
-    kept_c, kept_m = contracts.cascade_delete(t.contracts, t.contract_months, ids)
-    assert kept_c.where("status = 3").count() == 0
-    assert kept_m.join(ids, "contract_id", "left_semi").count() == 0
-    assert kept_m.count() == t.contract_months.join(ids, "contract_id", "left_anti").count()
-    assert kept_m.columns == t.contract_months.columns
+def test_orphans_are_found_from_bitmaps(spark):
+    ids = [0, 1, 32768, 32769, 70_000, -5, None, 10 ** 12]
+    c = spark.createDataFrame([(i,) for i in (0, 0, 32768, 10 ** 12, None, 99_999)], "contract_id long")
+    m = spark.createDataFrame([(n, i) for n, i in enumerate(ids * 2)], "contract_month_id long, contract_id long")
+    found = contracts.orphan_months(c, m)
+    assert sorted(r.contract_month_id for r in found.collect()) == [1, 3, 4, 5, 9, 11, 12, 13]
+    assert contracts.orphan_months(m, c).collect() == c.where("contract_id = 99999").collect()

@@ -13,6 +13,7 @@ from cohortkit.plans import sheets as S
 from cohortkit.sources.sheets import read_sheet_grids
 from cohortkit.sources.tables import SCHEMAS
 from tests import sheet_rules as R
+from tests.conftest import shuffled_columns
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -207,17 +208,6 @@ def test_headers_and_problems_move_no_grids(spark, sf0001):
         assert not re.search(r"\b(grid|cells)#", above)
 
 
-def shuffled_columns(frame) -> set[str]:
-    """The names of all columns that the plan of ``frame`` sends through a shuffle."""
-    found, nodes = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            found |= {node.output().apply(i).name() for i in range(node.output().size())}
-        nodes += [node.children().apply(i) for i in range(node.children().size())]
-    return found
-
-
 def test_loads_shuffle_no_grids(spark, sf0001):
     load = S.SheetLoad(read_sheet_grids(spark, sf0001))
     broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
