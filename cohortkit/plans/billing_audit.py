@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.months import month_age, month_label
+from cohortkit.functions.months import REPORT_AS_OF, as_of_literal, month_age, month_label, month_start
 from cohortkit.functions.text import (BILLING_CENTRAL_EXPIRY_KEY, BILLING_CENTRAL_KEY, BILLING_TYPE_KEYS,
                                       STATEMENT_KEY, import_enabled, invoice_download, norm_text)
 from cohortkit.operators.sketches import heavy_hitters
@@ -151,34 +153,45 @@ def settings_heavy_hitters(settings: DataFrame, min_share: float = 0.01) -> Data
 
 
 def current_setting_values(t: Tables) -> DataFrame:
-    """The value each organization or accountant currently holds for each setting key.
-
-    Keys are compared ignoring case and trailing spaces. The settings table has
-    no time column, so when a reference holds a key several times the current
-    value is the one most rows carry, compared ignoring case and trailing
-    spaces (ties go to the greatest text; NULL only when no row has a value).
-    ``conflicting`` marks keys with more than one distinct value, and the
-    reference's kind tells organizations from accountants; other ids are left out.
+    """The value that each organization or accountant now has for each setting key.
+
+    The newest entry of the write log counts; a key whose newest entry is a removal has no value and no row.
+    Keys compare without regard to case and trailing spaces, and values stay as they
+    were written. Of entries with the same time, the one that the log received last counts, and
+    ``conflicting`` tells that others differ from it. Ids that are neither an organization nor an
+    accountant are left out.
     """
-    s = t.settings.select("reference_id", norm_text("setting_key").alias("setting_key"),
-                          norm_text("setting_value").alias("setting_value"))
-    per_value = s.groupBy("reference_id", "setting_key", "setting_value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("reference_id", "setting_key").orderBy(
-        F.col("setting_value").isNull().asc(), F.col("n").desc(), F.col("setting_value").desc())
-    ranked = per_value.withColumn("_rank", F.row_number().over(w)).withColumn(
-        "rows", F.sum("n").over(Window.partitionBy("reference_id", "setting_key"))).withColumn(
-        "distinct_values", F.count("setting_value").over(Window.partitionBy("reference_id", "setting_key")))
-    current = ranked.where(F.col("_rank") == 1)
-    kinds = (t.organizations.select(F.col("organization_id").alias("reference_id"))
-             .withColumn("reference_kind", F.lit("organization"))
-             .unionByName(t.accountants.select(F.col("accountant_id").alias("reference_id"))
-                          .withColumn("reference_kind", F.lit("accountant"))))
+    entry = F.struct("removed", norm_text("setting_value"))
+    moments = t.setting_changes.groupBy("reference_id", norm_text("setting_key").alias("setting_key"), "changed_at").agg(
+        F.max_by(F.struct("setting_value", "removed"), "change_id").alias("last"), (F.min(entry) != F.max(entry)).alias("conflicting"))
+    newest = moments.groupBy("reference_id", "setting_key").agg(F.max_by(F.struct("last", "changed_at", "conflicting"), "changed_at").alias("newest"))
+    kinds = (t.organizations.select(F.col("organization_id").alias("reference_id"), F.lit("organization").alias("reference_kind"))
+             .unionByName(t.accountants.select(F.col("accountant_id").alias("reference_id"), F.lit("accountant").alias("reference_kind"))))
     kinds = kinds.groupBy("reference_id").agg(F.min("reference_kind").alias("reference_kind"))
-    out = current.join(kinds, "reference_id", "inner")
-    return out.select("reference_id", "reference_kind", "setting_key", "setting_value",
-                      F.col("rows").cast("long").alias("rows"),
-                      F.col("distinct_values").cast("long").alias("distinct_values"),
-                      (F.col("distinct_values") > 1).alias("conflicting"))
+    return newest.where("not newest.last.removed").join(kinds, "reference_id").select(
+        "reference_id", "reference_kind", "setting_key", "newest.last.setting_value", "newest.changed_at",
+        F.coalesce("newest.conflicting", F.lit(False)).alias("conflicting"))
+
+
+def subscription_retention(orgs: DataFrame, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """How many organizations of each subscription-start month still subscribe in each month up to ``as_of``.
+
+    A subscription ends when it runs out or when the organization is deleted; the month of the end
+    still counts. One that ended before its start month counts in no month.
+    """
+    started = orgs.where(F.col("subscription_start_at") <= as_of_literal(as_of)).select(
+        month_start("subscription_start_at").alias("cohort_d"), F.least("subscription_end_at", "deleted_at").alias("end_at"))
+    last_age = month_age("cohort_d", as_of_literal(as_of))
+    # The age from which an organization is gone; those that stay are gone after the last age.
+    gone = F.least(F.greatest(F.coalesce(month_age("cohort_d", "end_at") + 1, last_age + 1), F.lit(0)), last_age + 1)
+    ends = started.groupBy("cohort_d", gone.alias("age")).agg(F.count("*").alias("ended"))
+    cohorts = ends.groupBy("cohort_d").agg(F.sum("ended").alias("organizations"))
+    ages = cohorts.select("*", F.explode(F.sequence(F.lit(0), last_age)).alias("age"))
+    so_far = Window.partitionBy("cohort_d").orderBy("age")
+    left = F.col("organizations") - F.sum(F.coalesce("ended", F.lit(0))).over(so_far)
+    return ages.join(ends, ["cohort_d", "age"], "left").withColumn("subscribed", left).select(
+        month_label("cohort_d").alias("cohort"), F.col("age").cast("int").alias("age"), "organizations", "subscribed",
+        (F.col("subscribed") / F.col("organizations")).alias("share"))
 
 
 # Jobs ----------------------------------------------------------------------
@@ -231,6 +244,10 @@ def settings_heavy_hitters_job(spark: SparkSession, root: str) -> DataFrame:
     return settings_heavy_hitters(Tables(spark, root).settings)
 
 
+def subscription_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return subscription_retention(Tables(spark, root).organizations)
+
+
 def current_setting_values_job(spark: SparkSession, root: str) -> DataFrame:
     return current_setting_values(Tables(spark, root))
 
@@ -339,15 +356,22 @@ CURRENT_SETTING_VALUES_SQL = """
 WITH kinds AS (SELECT reference_id, min(kind) AS reference_kind FROM (
                    SELECT organization_id AS reference_id, 'organization' AS kind FROM organizations
                    UNION ALL SELECT accountant_id, 'accountant' FROM accountants) GROUP BY reference_id),
-s AS (SELECT reference_id, lower(rtrim(setting_key)) AS setting_key, lower(rtrim(setting_value)) AS setting_value
-      FROM settings),
-v AS (SELECT reference_id, setting_key, setting_value, count(*) AS n FROM s GROUP BY 1, 2, 3),
-r AS (SELECT *, row_number() OVER (PARTITION BY reference_id, setting_key
-                                   ORDER BY setting_value IS NULL, n DESC, setting_value DESC) AS rk,
-             sum(n) OVER (PARTITION BY reference_id, setting_key) AS total,
-             count(setting_value) OVER (PARTITION BY reference_id, setting_key) AS nd
-      FROM v)
-SELECT r.reference_id, k.reference_kind, r.setting_key, r.setting_value, CAST(r.total AS BIGINT) AS rows,
-       CAST(r.nd AS BIGINT) AS distinct_values, r.nd > 1 AS conflicting
-FROM r JOIN kinds k USING (reference_id) WHERE r.rk = 1
+log AS (SELECT *, lower(rtrim(setting_key, ' ')) AS name,
+               removed || coalesce('=' || lower(rtrim(setting_value, ' ')), '') AS entry FROM setting_changes),
+ranked AS (SELECT *, rank() OVER (PARTITION BY reference_id, name ORDER BY changed_at DESC) AS moment,
+                  row_number() OVER (PARTITION BY reference_id, name ORDER BY changed_at DESC, change_id DESC) AS place FROM log),
+differ AS (SELECT reference_id, name, count(DISTINCT entry) > 1 AS conflicting FROM ranked WHERE moment = 1 GROUP BY ALL)
+SELECT reference_id, reference_kind, name AS setting_key, setting_value, changed_at, conflicting
+FROM ranked JOIN differ USING (reference_id, name) JOIN kinds USING (reference_id) WHERE place = 1 AND NOT removed
+"""
+
+SUBSCRIPTION_RETENTION_SQL = """
+WITH o AS (SELECT date_trunc('month', subscription_start_at) AS start,
+                  date_trunc('month', least(subscription_end_at, deleted_at)) AS last
+           FROM organizations WHERE subscription_start_at <= TIMESTAMP '2018-05-30 12:00:00'),
+ages AS (SELECT DISTINCT start, unnest(range(0, date_diff('month', start, DATE '2018-05-01') + 1)) AS age FROM o)
+SELECT strftime(start, '%Y/%m') AS cohort, CAST(age AS INTEGER) AS age, count(*) AS organizations,
+       count(*) FILTER (WHERE last IS NULL OR date_diff('month', start, last) >= age) AS subscribed,
+       count(*) FILTER (WHERE last IS NULL OR date_diff('month', start, last) >= age) / count(*) AS share
+FROM ages JOIN o USING (start) GROUP BY start, age
 """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.months import month_age
+from cohortkit.functions.months import month_age, month_label, month_start
 from cohortkit.functions.parsing import ACTIVE
 from cohortkit.operators.joins import nest_history
+from cohortkit.plans.cohorts import joined_since_entry
 from cohortkit.sources.storage import run_folder, write_table
 from cohortkit.sources.tables import Tables
 
@@ -76,6 +77,32 @@ def contract_integrity_violations(contracts: DataFrame, months: DataFrame) -> Da
     return out.distinct()
 
 
+def suspect_quantities(contracts: DataFrame, months: DataFrame, factor: int = 100) -> DataFrame:
+    """Month rows with more than ``factor`` times the median quantity of the contract's other rows.
+
+    Medians below 1 count as 1. A row so far above the median lies behind the middle of its
+    contract's sorted quantities, whether it is counted there or not. So one median per contract, of all places but
+    the last, is right for every such row. Quantities are counted before they are sorted, which keeps contracts with very
+    many rows small. ``cohort``, ``month`` and ``cell_share`` tell which cohort cell sums the row, and how much of it it is.
+    """
+    counts = months.groupBy("contract_id", "quantity").agg(F.count("*").alias("n"))
+    contract = Window.partitionBy("contract_id")
+    placed = counts.select("contract_id", "quantity", F.sum("n").over(contract).alias("rows"),
+                           F.sum("n").over(contract.orderBy("quantity")).alias("upto"))
+    at = lambda place: F.min(F.when(F.col("upto") > place, F.col("quantity")))
+    middle = (at(F.floor((F.col("rows") - 2) / 2)) + at(F.floor((F.col("rows") - 1) / 2)).cast("long")) / 2
+    typical = placed.where("rows > 1").groupBy("contract_id").agg(F.greatest(middle, F.lit(1.0)).alias("typical"))
+    found = months.where(F.col("quantity") > factor).join(typical, "contract_id").where(F.col("quantity") > factor * F.col("typical"))
+    summed = joined_since_entry(contracts, months).groupBy("cohort_d", "month_d").agg(F.sum(F.col("quantity").cast("long")).alias("cell_value"))
+    cohorts = contracts.where((F.col("status") == ACTIVE) & F.col("entry_at").isNotNull()).select("contract_id", month_start("entry_at").alias("cohort_d"))
+    month = month_start("period")
+    placed = found.join(cohorts, "contract_id", "left").withColumn("cohort_d", F.when(month >= F.col("cohort_d"), F.col("cohort_d")))
+    out = placed.withColumn("month_d", F.when(F.col("cohort_d").isNotNull(), month)).join(summed, ["cohort_d", "month_d"], "left")
+    return out.select("contract_month_id", "contract_id", "period", "quantity", "typical", month_label("cohort_d").alias("cohort"),
+                      month_label("month_d").alias("month"),
+                      F.when(F.col("cell_value") != 0, F.col("quantity") / F.col("cell_value")).alias("cell_share"))
+
+
 def monthly_quantity_totals(contracts: DataFrame, months: DataFrame) -> DataFrame:
     """Month rows, distinct contracts and 64-bit quantity per (period, contract status).
 
@@ -199,6 +226,11 @@ def monthly_quantity_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_quantity_totals(t.contracts, t.contract_months)
 
 
+def suspect_quantities_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return suspect_quantities(t.contracts, t.contract_months)
+
+
 def duplicate_contract_months_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_contract_months(Tables(spark, root).contract_months)
 
@@ -223,6 +255,23 @@ def approx_active_contracts_by_month_job(spark: SparkSession, root: str) -> Data
 
 # Reference SQL (DuckDB) --------------------------------------------------------
 
+SUSPECT_QUANTITIES_SQL = """
+WITH others AS (
+    SELECT m.contract_month_id, greatest(median(o.quantity), 1) AS typical
+    FROM contract_months m JOIN contract_months o
+      ON o.contract_id = m.contract_id AND o.contract_month_id <> m.contract_month_id
+    GROUP BY m.contract_month_id),
+joined AS (
+    SELECT m.contract_month_id, m.quantity, date_trunc('month', c.entry_at) AS cohort, date_trunc('month', m.period) AS month
+    FROM contract_months m JOIN contracts c USING (contract_id)
+    WHERE c.status = 1 AND date_trunc('month', m.period) >= date_trunc('month', c.entry_at)),
+cells AS (SELECT *, sum(quantity) OVER (PARTITION BY cohort, month) AS value FROM joined)
+SELECT m.contract_month_id, m.contract_id, m.period, m.quantity, typical, strftime(cohort, '%Y/%m') AS cohort,
+       strftime(month, '%Y/%m') AS month, m.quantity / nullif(value, 0) AS cell_share
+FROM contract_months m JOIN others USING (contract_month_id) LEFT JOIN cells USING (contract_month_id)
+WHERE m.quantity > 100 * typical
+"""
+
 MONTHLY_QUANTITY_TOTALS_SQL = """
 SELECT m.period, c.status, CAST(count(*) AS BIGINT) AS month_rows,
        CAST(count(DISTINCT m.contract_id) AS BIGINT) AS contracts, CAST(sum(m.quantity) AS BIGINT) AS quantity

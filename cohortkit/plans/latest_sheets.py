@@ -98,10 +98,10 @@ class LatestSheets:
         return touched
 
 
-def latest_sheets(spark: SparkSession, root: str, path: str) -> LatestSheets:
-    """The store at ``path`` after a load of all exports under ``root``."""
+def latest_sheets(spark: SparkSession, root: str, path: str, exports: str = "sheet_grids") -> LatestSheets:
+    """The store at ``path`` after a load of all exports in a table under ``root``."""
     tables, store = Tables(spark, root), LatestSheets(spark, path)
-    store.upsert(read_sheet_grids(spark, root), tables.contracts, tables.contract_months)
+    store.upsert(read_sheet_grids(spark, root, exports), tables.contracts, tables.contract_months)
     return store
 
 

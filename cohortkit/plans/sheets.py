@@ -283,7 +283,7 @@ class ContractStore:
         self.path = path.rstrip("/")
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
-        paths = [f"{self.path}/{table}/{load}" for load in complete_folders(self.spark, f"{self.path}/exports")]
+        paths = [f"{self.path}/{table}/{load}" for load in self.loads()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def exports(self) -> DataFrame:
@@ -304,11 +304,29 @@ class ContractStore:
         """Raw files that were no exports, with their path and content."""
         return read_if_exists(self.spark, f"{self.path}/unreadable_files", "path string, content string")
 
-    def add(self, contracts: DataFrame, months: DataFrame, exports: DataFrame) -> None:
-        """Write one load. It counts once its exports are written."""
-        load = uuid.uuid4().hex
+    def loads(self) -> list[str]:
+        """The names of all complete loads."""
+        return complete_folders(self.spark, f"{self.path}/exports")
+
+    def add(self, contracts: DataFrame, months: DataFrame, exports: DataFrame, name: str | None = None) -> None:
+        """Write one load. It counts once its exports are written; until then it may be written anew by its name."""
+        name = name or uuid.uuid4().hex
         for table, rows in (("contracts", contracts), ("contract_months", months), ("exports", exports)):
-            rows.write.parquet(f"{self.path}/{table}/{load}")
+            rows.write.mode("overwrite").parquet(f"{self.path}/{table}/{name}")
+
+
+def numbered_load(load: SheetLoad, new: DataFrame, base: int, month_base: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ``ContractStore.add`` takes: contracts and months of the valid exports in ``new``, and a row for every export.
+
+    ``new`` is part of the load's layout. Ids start at ``base`` and ``month_base``.
+    """
+    valid = new.where(F.size("problems") == 0)
+    offsets = write_table(dense_offsets(valid, EXPORT_KEYS, ["n_records", "n_month_cells"]), run_folder(new.sparkSession, "new_offsets"))
+    exports = new.join(offsets, EXPORT_KEYS, "left").select(
+        *EXPORT_KEYS, "problems", F.col("n_records").cast("long").alias("n_records"), "n_month_cells",
+        (F.col("n_records_offset") + base).alias("first_contract_id"),
+        (F.col("n_month_cells_offset") + month_base).alias("first_month_id"))
+    return *load_rows(load, valid, base, month_base, offsets), exports
 
 
 def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing_months: DataFrame,
@@ -325,18 +343,11 @@ def append_sheet_loads(grids: DataFrame, existing_contracts: DataFrame, existing
     seen = store.exports()
     new = write_table(load.layout.join(seen.select(*EXPORT_KEYS), EXPORT_KEYS, "left_anti"), run_folder(spark, "new_exports"))
     if not new.isEmpty():
-        valid = new.where(F.size("problems") == 0)
         base, month_base = seen.agg(F.max(F.col("first_contract_id") + F.col("n_records")),
                                     F.max(F.col("first_month_id") + F.col("n_month_cells"))).first()
         base = max(base or 0, next_key((existing_contracts, "contract_id")))
         month_base = max(month_base or 0, next_key((existing_months, "contract_month_id")))
-        offsets = write_table(dense_offsets(valid, EXPORT_KEYS, ["n_records", "n_month_cells"]),
-                              run_folder(spark, "new_offsets"))
-        exports = new.join(offsets, EXPORT_KEYS, "left").select(
-            *EXPORT_KEYS, "problems", F.col("n_records").cast("long").alias("n_records"), "n_month_cells",
-            (F.col("n_records_offset") + base).alias("first_contract_id"),
-            (F.col("n_month_cells_offset") + month_base).alias("first_month_id"))
-        store.add(*load_rows(load, valid, base, month_base, offsets), exports)
+        store.add(*numbered_load(load, new, base, month_base))
     return store.contracts(), store.months()
 
 

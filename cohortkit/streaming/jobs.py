@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans.cohorts import joined_since_entry
-from cohortkit.plans.sheets import CONTRACT_COLUMNS, ContractStore, append_sheet_loads
+from cohortkit.plans.sheets import CONTRACT_COLUMNS, EXPORT_KEYS, ContractStore, SheetLoad, numbered_load
 from cohortkit.functions.months import month_age, month_label
-from cohortkit.sources.storage import lasting_folder, read_if_exists
+from cohortkit.sources.storage import lasting_folder, read_if_exists, run_folder, write_table
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming.sources import stream_table
 
@@ -138,17 +138,35 @@ def read_stream_link_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("live_links") > 0).alias("organizations"))
 
 
-def run_stream_sheet_ingest(grids: DataFrame, existing_contracts: DataFrame, existing_months: DataFrame,
-                            store: ContractStore, checkpoint: str, once: bool = True) -> None:
+#: Ids that a micro-batch of exports may give out.
+BATCH_IDS = 1 << 40
+
+
+def run_stream_sheet_ingest(grids: DataFrame, store: ContractStore, once: bool = True) -> None:
     """Load exports as they arrive: each micro-batch is validated and appended like a batch load.
 
-    A batch replayed after a crash finds its exports already in the store and
-    appends nothing for them; an export delivered twice is loaded once.
+    The stream's own state remembers which exports it has seen, so no batch reads a
+    list of earlier ones. Each batch is one load of the store, named by its number, and numbers its
+    rows in a range of its own, above 2^40. A batch that is repeated after a crash is
+    skipped if its load is complete, and otherwise written anew. A store belongs to one stream, whose
+    progress lies beside its tables.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_sheet_loads(batch, existing_contracts, existing_months, store)
-
-    run_query(grids.writeStream.foreachBatch(load), checkpoint, once)
+        name = f"batch-{batch_id}"
+        if name in store.loads():
+            # The state still has to take in what the batch brought.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        batch.persist()
+        try:
+            exports = SheetLoad(batch)
+            new = write_table(exports.layout, run_folder(batch.sparkSession, "streamed_exports"))
+            first = (batch_id + 1) * BATCH_IDS
+            store.add(*numbered_load(exports, new, first, first), name)
+        finally:
+            batch.unpersist()
+
+    run_query(grids.dropDuplicates(EXPORT_KEYS).writeStream.foreachBatch(load), f"{store.path}/progress", once)
 
 
 # Jobs ----------------------------------------------------------------------
@@ -168,9 +186,6 @@ def stream_portfolio_link_counts_job(spark: SparkSession, root: str) -> DataFram
 
 
 def stream_sheet_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = lasting_folder(spark, "stream_sheet_ingest")
-    t = Tables(spark, root)
-    store = ContractStore(spark, f"{folder}/store")
-    run_stream_sheet_ingest(stream_table(spark, root, "sheet_grids"), t.contracts, t.contract_months, store,
-                            f"{folder}/checkpoint")
+    store = ContractStore(spark, lasting_folder(spark, "stream_sheet_ingest"))
+    run_stream_sheet_ingest(stream_table(spark, root, "sheet_grids"), store)
     return store.contracts().select(*CONTRACT_COLUMNS)

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "sheet_grids", "contracts", "contract_months", "accountants", "accountant_billing",
     "accountant_subscriptions", "accountant_organizations", "organizations", "subscriptions", "settings",
+    "setting_changes", "revised_sheets",
 )
 
 

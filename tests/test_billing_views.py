@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from cohortkit.plans import billing as B
-from cohortkit.plans import billing_audit as A
 from cohortkit.plans import matching as M
 from cohortkit.sources.tables import SCHEMAS, Tables
 
@@ -34,25 +33,6 @@ def test_drill_downs_sum_to_counts(spark, sf001):
     assert sorted(map(tuple, bc.collect())) == sorted(map(tuple, B.billing_central_counts(rows).collect()))
 
 
-def test_current_setting_values_brute_force(spark, sf001):
-    t = Tables(spark, sf001)
-    got = {(r.reference_id, r.setting_key): (r.setting_value, r.rows, r.distinct_values)
-           for r in A.current_setting_values(t).collect()}
-    known = {r[0] for r in t.organizations.select("organization_id").collect()} | {
-        r[0] for r in t.accountants.select("accountant_id").collect()}
-    groups = defaultdict(Counter)
-    for r in t.settings.collect():
-        if r.reference_id in known:
-            v = None if r.setting_value is None else r.setting_value.rstrip(" ").lower()
-            groups[(r.reference_id, r.setting_key.rstrip(" ").lower())][v] += 1
-    want = {}
-    for k, counts in groups.items():
-        values = [v for v in counts if v is not None]
-        best = max(values, key=lambda v: (counts[v], v)) if values else None
-        want[k] = (best, sum(counts.values()), len(values))
-    assert got == want
-
-
 def test_matching_pairs_one_to_one_by_strictest_level(spark):
     # Invented contracts: two clients named alike, one with a repeated name.
     schema = SCHEMAS["contracts"]
@@ -63,6 +43,7 @@ def test_matching_pairs_one_to_one_by_strictest_level(spark):
         (3, "Beta", 1, d(2016, 2, 1), "Sul"),
         (4, "Beta", 1, d(2016, 2, 1), "Sul"),
         (5, "", 1, d(2016, 2, 1), "Sul"),
+        (6, "Undated", 1, None, "Sul"),
     ], schema)
     sheet = spark.createDataFrame([
         ("s", d(2018, 1, 1), 4, 101, "CAFE  APICE", 1, d(2016, 1, 5), "Norte", "x"),
@@ -70,6 +51,7 @@ def test_matching_pairs_one_to_one_by_strictest_level(spark):
         ("s", d(2018, 1, 1), 6, 103, "Beta", 1, d(2016, 2, 20), "Leste", "x"),
         ("s", d(2018, 1, 1), 7, 104, "Beta", 1, d(2016, 5, 1), "Sul", "x"),
         ("s", d(2018, 1, 1), 8, 105, " ", 1, d(2016, 2, 1), "Sul", "x"),
+        ("s", d(2018, 1, 1), 9, 106, "undated", 2, None, "Norte", "x"),
     ], "sheet_id string, exported_at timestamp_ntz, row_idx int, contract_id bigint, short_name string, "
        "status int, entry_at timestamp_ntz, office string, status_text string")
     got = {r.contract_id: (r.matched_contract_id, r.match_level) for r in M.match_contracts(sheet, existing).collect()}
@@ -78,6 +60,7 @@ def test_matching_pairs_one_to_one_by_strictest_level(spark):
     assert got[103] == (4, 3)
     assert got[104] == (None, None)
     assert got[105] == (None, None)
+    assert got[106] == (6, 2)
 
 
 def test_rank_within_groups_is_dense_and_splits_hot_groups(spark):

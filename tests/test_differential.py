@@ -19,6 +19,8 @@ PAIRS = {
     "sheet_problems": (sheets.sheet_problems_job, sheets.SHEET_PROBLEMS_SQL),
     "sheet_cohort_cells": (latest_sheets.sheet_cohort_cells_job, sheets.SHEET_COHORT_CELLS_SQL),
     "stream_portfolio_link_counts": (streaming.stream_portfolio_link_counts_job, billing_audit.LIVE_LINK_COUNTS_SQL),
+    "suspect_quantities": (contracts.suspect_quantities_job, contracts.SUSPECT_QUANTITIES_SQL),
+    "subscription_retention": (billing_audit.subscription_retention_job, billing_audit.SUBSCRIPTION_RETENTION_SQL),
     "current_setting_values": (billing_audit.current_setting_values_job, billing_audit.CURRENT_SETTING_VALUES_SQL),
     "sheet_export_versions": (sheets.sheet_export_versions_job, sheets.SHEET_EXPORT_VERSIONS_SQL),
     "status_text_profile": (sheets.status_text_profile_job, sheets.STATUS_TEXT_PROFILE_SQL),

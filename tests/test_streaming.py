@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -61,23 +62,39 @@ def test_stream_link_counts_survive_restarts(spark, sf0001):
 
 
 def test_stream_sheet_ingest_loads_each_export_once(spark, sf0001):
-    t = Tables(spark, sf0001)
+    grids = Tables(spark, sf0001).sheet_grids
     src = tempfile.mkdtemp(prefix="src-")
-    grids = t.sheet_grids
     add = _split_into_files(grids.unionByName(grids), src, "sheet_grids", parts=2)
-    folder = tempfile.mkdtemp(prefix="ingest-")
-    store = sheets.ContractStore(spark, f"{folder}/store")
-    add(0)
-    J.run_stream_sheet_ingest(stream_table(spark, src, "sheet_grids"), t.contracts, t.contract_months, store,
-                              f"{folder}/checkpoint")
-    add(1)
-    J.run_stream_sheet_ingest(stream_table(spark, src, "sheet_grids"), t.contracts, t.contract_months, store,
-                              f"{folder}/checkpoint")
+    store = sheets.ContractStore(spark, tempfile.mkdtemp(prefix="ingest-"))
+    for wave in (0, 1, 0):   # the last wave delivers again what was loaded before
+        add(wave)
+        J.run_stream_sheet_ingest(stream_table(spark, src, "sheet_grids"), store)
     cols = ["sheet_id", "exported_at", "row_idx", "short_name", "status", "entry_at", "office"]
     got = sorted(map(tuple, store.contracts().select(*cols).collect()))
     want = sorted(map(tuple, sheets.ingest_sheets_job(spark, sf0001).select(*cols).collect()))
     assert got == want
-    assert store.months().count() == sheets.ingest_sheet_months_job(spark, sf0001).count()
+    months = store.months()
+    assert months.count() == sheets.ingest_sheet_months_job(spark, sf0001).count()
+    assert months.join(store.contracts(), ["contract_id", *cols[:3]], "left_anti").count() == 0
+    assert store.contracts().select("contract_id").distinct().count() == len(got)
+    assert store.quarantine().count() == sheets.sheet_problems(grids).select("sheet_id", "exported_at").distinct().count()
+
+
+def test_a_batch_repeated_after_a_crash_is_neither_lost_nor_loaded_twice(spark, sf0001):
+    """Progress is lost after the write, and the load's last table before it, as if the job had died at either point."""
+    src, path = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="ingest-")
+    Tables(spark, sf0001).sheet_grids.write.parquet(f"{src}/sheet_grids.parquet")
+    store = sheets.ContractStore(spark, path)
+    J.run_stream_sheet_ingest(stream_table(spark, src, "sheet_grids"), store)
+    want = sorted(map(tuple, store.contracts().collect()))
+    for lost in ("progress/commits/0", "exports/batch-0/_SUCCESS"):
+        for file in ("0", ".0.crc"):
+            os.remove(f"{path}/progress/commits/{file}")
+        if lost.startswith("exports"):
+            os.remove(f"{path}/{lost}")
+            assert store.contracts().count() == 0
+        J.run_stream_sheet_ingest(stream_table(spark, src, "sheet_grids"), store)
+        assert sorted(map(tuple, store.contracts().collect())) == want
 
 
 def test_compacted_change_log_reads_the_same(spark, sf0001):
