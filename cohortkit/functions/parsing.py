@@ -27,9 +27,9 @@ MONTH_NAMES = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "o
 INTEGER_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$"
 
 # Day-first dates (d/M/yyyy or d/M/yy) and ISO dates, each with an optional time.
-_TIME = r"( [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
-DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + _TIME + "$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
+_TIME = r"( [0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
+DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + _TIME + r"\z"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + r"\z"
 
 #: Two-digit years below this value are read as 20yy, others as 19yy (1930-2029).
 TWO_DIGIT_YEAR_PIVOT = 30
@@ -89,8 +89,9 @@ def bad_entry_date(c: ColumnLike) -> Column:
 
 
 def header_year(header: ColumnLike) -> Column:
-    """Year of a month header '<year>/<mon>': the integer before the first '/'."""
-    return parse_int_text(F.split(_col(header), "/", -1).getItem(0))
+    """Year of a month header '<year>/<mon>': the integer before the first '/', from 1 to 9999."""
+    year = parse_int_text(F.split(_col(header), "/", -1).getItem(0))
+    return F.when(year.between(1, 9999), year)
 
 
 def header_month(header: ColumnLike) -> Column:
@@ -103,4 +104,4 @@ def header_month(header: ColumnLike) -> Column:
 def header_period(header: ColumnLike) -> Column:
     """First day of the month a month header names, or NULL if it names none."""
     y, m = header_year(header), header_month(header)
-    return F.when(y.between(1, 9999) & m.isNotNull(), F.make_date(y, m, F.lit(1)))
+    return F.when(y.isNotNull() & m.isNotNull(), F.make_date(y, m, F.lit(1)))

@@ -23,16 +23,6 @@ def norm_text(c: ColumnLike) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
-def text_is(c: ColumnLike, literal: str) -> Column:
-    """``c`` equals ``literal`` ignoring letter case and trailing spaces; NULL is false."""
-    return F.coalesce(norm_text(c) == F.lit(literal.lower()), F.lit(False))
-
-
-def text_in(c: ColumnLike, literals) -> Column:
-    """``c`` equals one of ``literals`` ignoring case and trailing spaces; NULL is false."""
-    return F.coalesce(norm_text(c).isin([x.lower() for x in literals]), F.lit(False))
-
-
 def contains_ci(c: ColumnLike, needle: str) -> Column:
     """Case-insensitive substring test; NULL text gives false."""
     return F.coalesce(F.lower(_col(c)).contains(needle.lower()), F.lit(False))

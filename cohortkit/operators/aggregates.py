@@ -1,4 +1,4 @@
-"""Grouped counts and sums, age discovery and the dynamic age pivot."""
+"""Earliest values, age discovery and the dynamic age pivot."""
 
 from __future__ import annotations
 
@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by_keys(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """``COUNT(*)`` per group, as a 64-bit integer."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_by_keys(df: DataFrame, keys: Sequence[str], value: str, name: str = "total") -> DataFrame:
-    """64-bit sum per group, with NULL values counted as 0."""
-    return df.groupBy(*keys).agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias(name))
-
-
 def distinct_ages(cells: DataFrame, col: str = "age") -> DataFrame:
     """The distinct ages present in the cells."""
     return cells.select(col).distinct()

@@ -1,15 +1,14 @@
-"""Row filters: status codes, soft deletes, cohort pins, grace periods, setting keys."""
+"""Row filters: status codes, soft deletes and cohort pins."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.months import grace_cutoff, month_label, ntz_literal
-from cohortkit.functions.text import norm_text
+from cohortkit.functions.months import ntz_literal
 
 
 def filter_status(df: DataFrame, col: str, code: int) -> DataFrame:
@@ -49,30 +48,3 @@ def filter_cohort(df: DataFrame, col: str, cohort: str | None, ids: Iterable[str
     if ids is not None:
         df = df.where(F.col(id_col).isin(list(ids)))
     return df
-
-
-def filter_grace_period(df: DataFrame, end_col: str, as_of: dt.datetime) -> DataFrame:
-    """Rows whose ``end_col`` is on or after the grace cutoff (as_of - 3 months + 1 day)."""
-    return df.where(F.col(end_col) >= grace_cutoff(as_of))
-
-
-def settings_match(key_col: str, keys: Iterable[str], value_col: str | None = None,
-                   value: str | None = None) -> Column:
-    """Settings row test: key in ``keys`` and, optionally, value equal to ``value``.
-
-    Both ignore letter case and trailing spaces; a NULL value never matches.
-    """
-    cond = F.coalesce(norm_text(key_col).isin([k.lower() for k in keys]), F.lit(False))
-    if value is not None:
-        cond = cond & F.coalesce(norm_text(value_col) == F.lit(value.lower()), F.lit(False))
-    return cond
-
-
-def filter_settings(settings: DataFrame, keys: Iterable[str], value: str | None = None) -> DataFrame:
-    """Settings rows of the given keys (and value), compared as ``settings_match`` does."""
-    return settings.where(settings_match("setting_key", keys, "setting_value", value))
-
-
-def with_month_label(df: DataFrame, src: str, name: str) -> DataFrame:
-    """Add ``name`` = month of ``src`` as 'yyyy/MM'."""
-    return df.withColumn(name, month_label(src))

@@ -1,4 +1,4 @@
-"""Join operators: entry-month joins, anti joins, measure subtraction, spine joins, nesting."""
+"""Join operators: entry-month joins, filled measures and nesting."""
 
 from __future__ import annotations
 
@@ -24,36 +24,6 @@ def join_since_entry(contracts: DataFrame, months: DataFrame) -> DataFrame:
     return c.join(m, cond, "inner")
 
 
-def exclude_matching(df: DataFrame, other: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Rows of ``df`` with no row of ``other`` on the same keys (``NOT EXISTS``)."""
-    return df.join(other, on=on, how="left_anti")
-
-
-def subtract_measures(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str],
-                      value: str = "count") -> DataFrame:
-    """``base.value`` minus each other frame's ``value`` on the same keys.
-
-    A key missing from any other frame makes the difference NULL, as a scalar
-    subquery that finds no row does; the result may be negative.
-    """
-    out = base
-    for i, o in enumerate(others):
-        out = out.join(o.withColumnRenamed(value, f"_minus{i}"), on=list(keys), how="left")
-    diff = F.col(value)
-    for i in range(len(others)):
-        diff = diff - F.col(f"_minus{i}")
-    return out.select(*keys, diff.cast("long").alias(value))
-
-
-def join_spine(spine: DataFrame, measures: Sequence[tuple[DataFrame, str]], keys: Sequence[str],
-               value: str = "count") -> DataFrame:
-    """Left-join each measure's ``value`` onto the spine as a column of the given name."""
-    out = spine
-    for df, name in measures:
-        out = out.join(df.select(*keys, F.col(value).alias(name)), on=list(keys), how="left")
-    return out
-
-
 def fill_and_total(df: DataFrame, measures: Sequence[str], total: str = "total") -> DataFrame:
     """Replace NULL measures by 0 and add their row sum."""
     out = df

@@ -24,7 +24,8 @@ from cohortkit.functions.text import (BILLING_CENTRAL_EXPIRY_KEY, BILLING_CENTRA
                                       STATEMENT_KEY, import_enabled, invoice_download, norm_text)
 from cohortkit.operators.filters import filter_status
 from cohortkit.operators.spine import spine_dates
-from cohortkit.plans.billing import PAYING, measure_rows, monthly_measures, report_rows
+from cohortkit.plans.billing import (PAYING, billing_report_job, measure_rows, monthly_measures, report_rows,
+                                     with_report_labels)
 from cohortkit.sources.storage import run_folder, write_table
 from cohortkit.sources.tables import Tables
 
@@ -44,6 +45,12 @@ CATEGORY_LABELS = {
 }
 
 
+REPORT_LABELS = {
+    "cohort": "Coorte", "month": "Mês", "age": "Idade", "billable": CATEGORY_LABELS["billable_pairs"],
+    **{m: CATEGORY_LABELS[m] for m in ("subscribed", "billing_central", "statement", "docs")}, "total": "Total de empresas",
+}
+
+
 class ReportClock:
     """Report times in ascending order, and where other times lie among them."""
 
@@ -200,5 +207,10 @@ def billing_report_history_job(spark: SparkSession, root: str) -> DataFrame:
     return write_table(billing_report_history(Tables(spark, root)), f"{run_folder(spark, 'billing_report_history')}/report")
 
 
+def labelled_billing_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report of one cohort as its readers get it, with readable column names."""
+    return with_report_labels(billing_report_job(spark, root), REPORT_LABELS)
+
+
 def billing_report_movements_job(spark: SparkSession, root: str) -> DataFrame:
     return billing_report_movements(Tables(spark, root))

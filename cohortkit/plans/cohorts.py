@@ -17,7 +17,7 @@ from cohortkit.functions.parsing import ACTIVE
 from cohortkit.operators.aggregates import list_ages, pivot_by_age
 from cohortkit.operators.filters import filter_live, filter_status
 from cohortkit.operators.joins import join_since_entry
-from cohortkit.sources.storage import materialize
+from cohortkit.sources.storage import run_folder, write_table
 from cohortkit.sources.tables import Tables
 
 
@@ -85,9 +85,8 @@ def cohort_matrix(contracts: DataFrame, months: DataFrame, ages: Sequence[int] |
     """
     cells = cohort_cells(contracts, months).select("cohort", "row_count", "age", "value")
     if ages is None:
-        # Discovering the ages is a first action over the cells; keep them for the
-        # pivot. Cells hold one row per (cohort, month), so this cache stays small.
-        cells = materialize(cells)
+        # The ages are found first, so the cells are read twice. They are few: one row per (cohort, month).
+        cells = write_table(cells, run_folder(contracts.sparkSession, "matrix_cells"))
     out = pivot_by_age(cells, ["cohort", "row_count"], ages)
     return out.orderBy("cohort", "row_count")
 

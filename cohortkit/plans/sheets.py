@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.parsing import (bad_entry_date, header_month, header_period, header_year,
-                                         parse_int_text, parse_quantity, status_code)
+                                         parse_entry_date, parse_int_text, parse_quantity, status_code)
 from cohortkit.functions.text import has_four_digits, is_blank
-from cohortkit.operators.cleaning import clean_entry_dates, normalize_status
 from cohortkit.operators.keys import dense_offsets, next_key
 from cohortkit.operators.windows import forward_fill
 from cohortkit.sources.sheets import read_sheet_grids
@@ -234,8 +233,9 @@ class SheetLoad:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Contract fields from record cells: status code and entry date parsed."""
-    typed = clean_entry_dates(normalize_status(records, "status_text"), "entry_text")
-    return typed.select(*EXPORT_KEYS, "row_idx", "short_name", "status", "entry_at", "office", "status_text")
+    entry = F.when(~is_blank("entry_text"), parse_entry_date("entry_text"))
+    return records.select(*EXPORT_KEYS, "row_idx", "short_name", status_code("status_text").alias("status"),
+                          entry.alias("entry_at"), "office", "status_text")
 
 
 def with_contract_ids(records: DataFrame, offsets: DataFrame, base: int) -> DataFrame:

@@ -74,8 +74,3 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
     return [f.getPath().getParent().getName() for f in found]
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Keep an intermediate result for several later reads (release with ``unpersist``)."""
-    return df.persist()

@@ -14,9 +14,9 @@ import pyarrow.parquet as pq
 MONTHS = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez"]
 ATTRS = ["Resumido", "Status", "Data", "Escritório"]
 INT_RE = re.compile(r"^[ \t\n\x0b\f\r]*([+-]?[0-9]+)[ \t\n\x0b\f\r]*$")
-TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
-DMY = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + TIME + "$")
-ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + TIME + "$")
+TIME = r"(?: ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?"
+DMY = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})" + TIME + r"\Z")
+ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + TIME + r"\Z")
 
 
 def blank(s):
@@ -96,7 +96,7 @@ def problems(grid):
     for i, h in enumerate(hs):
         if i >= 4 and len(grid[i]) > 4 and n_rec > 0:
             parts = h.split("/")
-            if to_int(parts[0]) is None:
+            if not 1 <= (to_int(parts[0]) or 0) <= 9999:
                 found.add("bad_year")
             if len(parts) < 2 or parts[1].lower() not in MONTHS:
                 found.add("bad_month")

@@ -180,24 +180,3 @@ def test_report_labels_and_local_report_date(spark):
     row = spark.range(1).select(local_date_text(late, "America/Sao_Paulo").alias("d"),
                                 local_date_text(late).alias("u")).first()
     assert (row.d, row.u) == ("2016-02-15", "2016-02-16")
-
-
-def test_cleaning_steps_add_typed_columns(spark):
-    from cohortkit.operators import cleaning as K
-    # Invented raw values covering each cleaning rule.
-    df = spark.createDataFrame([
-        ("cancelado ", "31/02/2018", "2017/nov", " 4 ", "ImportType=2&isInvoiceDownload=true"),
-        ("DESISTÊNCIA", " ", "2018/DEZ", "1,5", None),
-    ], "s string, d string, h string, q string, c string")
-    out = K.derive_config_flags(K.clean_quantities(K.derive_periods(K.clean_entry_dates(
-        K.normalize_status(df, "s"), "d"), "h"), "q"), "c")
-    out = K.label_months(K.add_month_age(out, "period", "period"), "period")
-    out = K.stamp_as_of(K.shift_dates(out.withColumn("t", F.lit("2018-05-30 12:00:00").cast("timestamp_ntz")),
-                                      "t", months_=-3, days=1), TS(2018, 5, 30, 12))
-    rows = out.orderBy("s").collect()
-    a, b = rows[1], rows[0]
-    assert (a.status, a.entry_at, a.entry_at_invalid, a.quantity, a.import_enabled, a.invoice_download) == (
-        1, None, True, 4, True, True)
-    assert (b.status, b.entry_at, b.entry_at_invalid, b.quantity, b.import_enabled) == (3, None, False, 0, False)
-    assert (a.period, a.period_month, a.age, a.t_shifted, a.as_of_date) == (
-        dt.date(2017, 11, 1), "2017/11", 0, TS(2018, 3, 1, 12), "2018-05-30")

@@ -28,25 +28,6 @@ def test_filters(spark):
     assert FL.cohort_bounds("2015/12") == (TS(2015, 12, 1), TS(2016, 1, 1))
 
 
-def test_grace_period_is_inclusive_and_keeps_time(spark):
-    df = spark.createDataFrame([(1, TS(2018, 3, 1, 12)), (2, TS(2018, 3, 1, 11, 59)), (3, None)],
-                               "id int, end_at timestamp_ntz")
-    kept = FL.filter_grace_period(df, "end_at", TS(2018, 5, 30, 12)).collect()
-    assert [r.id for r in kept] == [1]
-
-
-def test_settings_match_ignores_case_and_trailing_spaces_only(spark):
-    df = spark.createDataFrame([
-        ("AccountAndStatementEnabled", "true"), ("accountandstatementenabled ", "True "),
-        (" AccountAndStatementEnabled", "true"), ("AccountAndStatementEnabled", " true"),
-        ("AccountAndStatementEnabled", None), ("Other", "true"),
-    ], "setting_key string, setting_value string")
-    got = FL.filter_settings(df, ["AccountAndStatementEnabled"], "true").collect()
-    assert [(r.setting_key, r.setting_value) for r in got] == [
-        ("AccountAndStatementEnabled", "true"), ("accountandstatementenabled ", "True ")]
-    assert FL.filter_settings(df, ["AccountAndStatementEnabled"]).count() == 4
-
-
 def test_configuration_flags_are_substring_tests(spark):
     df = spark.createDataFrame([("importtype=10",), ("ImportType=2;IsInvoiceDownload=TRUE",), (None,),
                                 ("importtype=0",), ("",)], "c string")
@@ -55,33 +36,15 @@ def test_configuration_flags_are_substring_tests(spark):
     assert got == [(True, False), (True, True), (False, False), (False, False), (False, False)]
 
 
-def test_subtract_measures_propagates_missing_as_null(spark):
-    base = spark.createDataFrame([("a", "m1", 5), ("a", "m2", 5), ("a", None, 7)], "cohort string, month string, count long")
-    s = spark.createDataFrame([("a", "m1", 1), ("a", "m2", 9)], "cohort string, month string, count long")
-    d = spark.createDataFrame([("a", "m1", 2)], "cohort string, month string, count long")
-    got = {(r.month, r["count"]) for r in J.subtract_measures(base, [s, d], ["cohort", "month"]).collect()}
-    assert got == {("m1", 2), ("m2", None), (None, None)}
-
-
 def test_spine_join_fill_and_total(spark):
     spine = spark.createDataFrame([("a", "m1"), ("a", "m2")], "cohort string, month string")
-    x = spark.createDataFrame([("a", "m1", 3), ("a", "m9", 4)], "cohort string, month string, count long")
-    y = spark.createDataFrame([("a", "m2", None)], "cohort string, month string, count long")
-    j = J.fill_and_total(J.join_spine(spine, [(x, "x"), (y, "y")], ["cohort", "month"]), ["x", "y"])
+    measures = spark.createDataFrame([("a", "m1", 3, None), ("a", "m9", 4, 1)], "cohort string, month string, x long, y long")
+    j = J.fill_and_total(spine.join(measures, ["cohort", "month"], "left"), ["x", "y"])
     assert sorted(map(tuple, j.collect())) == [("a", "m1", 3, 0, 3), ("a", "m2", 0, 0, 0)]
 
 
-def test_exclude_matching_is_not_exists(spark):
-    df = spark.createDataFrame([(1,), (2,), (None,)], "k int")
-    other = spark.createDataFrame([(2,), (None,)], "k int")
-    assert sorted((r.k is None, r.k) for r in J.exclude_matching(df, other, "k").collect()) == [
-        (False, 1), (True, None)]
-
-
 def test_aggregates(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2)], "g string, v int")
-    assert sorted(map(tuple, A.count_by_keys(df, ["g"]).collect())) == [("a", 2), ("b", 1)]
-    assert sorted(map(tuple, A.sum_by_keys(df, ["g"], "v").collect())) == [("a", 1), ("b", 2)]
     assert A.earliest(df, "v").first()[0] == 1
     cells = spark.createDataFrame([("c", 1, 10, 5), ("c", 1, 2, 7), ("c", 2, 0, 1)],
                                   "cohort string, row_count long, age int, value long")

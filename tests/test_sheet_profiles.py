@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections import Counter, defaultdict
 
 import pytest
 
-from cohortkit.plans import cohorts
 from cohortkit.plans import sheets as S
 from cohortkit.sources.sheets import read_sheet_grids
-from cohortkit.sources.tables import Tables
 from tests import sheet_rules as R
 
 

@@ -171,9 +171,12 @@ def _set(g, c, r, v):
     (lambda g: g[1].pop(), "short_column"),
     (lambda g: _set(g, 4, 0, ""), "bad_year"),
     (lambda g: _set(g, 4, 0, "Ano 2017"), "bad_year"),
+    (lambda g: _set(g, 4, 0, "12018"), "bad_year"),
     (lambda g: _set(g, 5, 1, "DEC"), "bad_month"),
     (lambda g: _set(g, 5, 1, "dezembro"), "bad_month"),
     (lambda g: _set(g, 2, 4, "31/02/2018"), "bad_date"),
+    (lambda g: _set(g, 2, 4, "30/11/2017 9:05"), "bad_date"),
+    (lambda g: _set(g, 2, 4, "30/11/2017\n"), "bad_date"),
 ])
 def test_each_failure_is_reported_and_blocks_the_load(spark, edit, problem):
     grids = grid_frame(spark, _edit(edit))
