@@ -1,7 +1,8 @@
 """Removing repeated byte strings with suffix arrays that are built block by block.
 
 Shared text comes in blocks of bounded size. In each, the suffixes that start at
-the positions of a difference cover (1 and 2 modulo 3) are ranked first. Then all
+the positions of a difference cover (1 and 2 modulo 3) are ranked first. The ranks show
+which strings stand nowhere else, and these are left out. Then the other
 suffixes are sorted, one bucket of equal first bytes at a time. Suffixes that are
 still tied after eight bytes are told apart by cover ranks: any two of them reach
 ranked positions after the same step of at most two bytes.
@@ -19,6 +20,8 @@ from cohortkit.llm.substring_dedup import removed_units
 from cohortkit.llm.tables import read_table
 
 WINDOW_BYTES = 50
+#: Windows in a chunk, about.
+CHUNK_WINDOWS = 256
 #: The step after which two suffixes, by their positions modulo 3, both stand on the cover.
 STEPS = ((1, 1, 2), (1, 0, 0), (2, 0, 0))
 
@@ -28,26 +31,50 @@ def _offsets(size: int) -> list[int]:
     return [*range(0, size - 8, 8), size - 8]
 
 
-def cover_ranks(eight: np.ndarray, n: int, size: int) -> np.ndarray:
+def cover_ranks(eight: np.ndarray, n: int, size: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Ranks of at least the first ``size`` bytes at the cover positions below ``n``; ``eight`` has eight bytes at each.
 
     Ranks of longer strings come from two ranks at a distance that is a multiple
-    of 3, so no other positions are needed.
+    of 3, so no other positions are needed. A position with a rank of its own keeps it and is not sorted again.
+    Also returns where no other cover position had the same rank before the last step, and
+    for how many bytes that rank stands.
     """
-    cover = np.flatnonzero(np.arange(n) % 3)
     ranks = np.zeros(n + size + 3, np.int64)
-    keys, length = eight[cover], 8
+    tied = np.flatnonzero(np.arange(n) % 3)
+    keys, length, known = eight[tied], 8, 8
+    alone = np.zeros(n + size + 3, bool)
     while True:
         order = np.argsort(keys)
-        keys = keys[order]
-        ranks[cover[order]] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]])) if n > 1 else 0
+        tied, keys = tied[order], keys[order]
+        at = np.arange(len(tied))
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(tied)]
+        first = np.maximum.accumulate(np.where(new, at, 0))
+        if length == 8:
+            ranks[tied] = first + 1
+        else:
+            before = keys >> 32
+            group = np.concatenate([[True], before[1:] != before[:-1]])[:len(tied)]
+            ranks[tied] = before + first - np.maximum.accumulate(np.where(group, at, 0))
         if length >= size:
-            return ranks
+            return ranks, alone, known
+        single = new & np.concatenate([new[1:], [True]])[:len(tied)]
+        alone[tied[single]] = True
+        tied, known = tied[~single], length
         step = min(length // 3, -(-(size - length) // 3)) * 3
-        keys = ranks[cover] << 32 | ranks[cover + step]
+        keys = ranks[tied] << 32 | ranks[tied + step]
         length += step
 
 
+def may_repeat(starts: np.ndarray, alone: np.ndarray, known: int, size: int) -> np.ndarray:
+    """Those of ``starts`` whose next ``size`` bytes could stand elsewhere, too.
+
+    Of three neighbours, two are on the cover, and at least one of them meets a cover position in
+    any copy. So where both are alone, there is no copy, and no string around them has one.
+    """
+    both = np.cumsum(np.concatenate([[0], alone[:-2].astype(np.int8) + alone[1:-1] + alone[2:] == 2]))
+    return starts[both[starts + size - known - 1] == both[starts]]
+
+
 def sort_bucket(starts: np.ndarray, eight: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """``starts`` in the order of their suffixes."""
     starts = starts[np.argsort(eight[starts], kind="stable")]
@@ -69,7 +96,8 @@ def repeats_earlier(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, size
     n = len(text)
     padded = np.concatenate([text, np.zeros(size + 16, np.uint8)])
     eight = np.ndarray(n + size + 8, ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
-    ranks = cover_ranks(eight, n, size)
+    ranks, alone, known = cover_ranks(eight, n, size)
+    starts = may_repeat(starts, alone, known, size)
     found = []
     order = starts[np.argsort(text[starts], kind="stable")]
     for bucket in np.split(order, np.flatnonzero(np.diff(text[order])) + 1):
@@ -87,15 +115,45 @@ def repeats_earlier(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, size
     return np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
+def chunk_starts(text: bytes, first: np.ndarray, last: np.ndarray, size: int = WINDOW_BYTES) -> np.ndarray:
+    """Where to cut the windows of pieces into chunks: at each piece's first window, and where the next eight bytes say so.
+
+    ``first`` and ``last`` are the places of each piece's first window and of what follows its last one. Equal passages are cut alike.
+    """
+    eight = np.ndarray(len(text), ">u8", text + bytes(8), strides=(1,)).astype(np.uint64)
+    cuts = np.flatnonzero(mixed(eight) % np.uint64(CHUNK_WINDOWS) == 0)
+    piece = np.searchsorted(first, cuts, "right") - 1
+    return np.unique(np.concatenate([first, cuts[cuts < last[piece]]]))
+
+
 def match_block(pieces: pa.Table) -> list[tuple[int, int, int, int]]:
-    """Spans that repeat earlier documents, for the pieces of one block."""
+    """Spans that repeat earlier documents, for the pieces of one block.
+
+    Pieces are cut into chunks first. Of equal chunks, only those of the smallest document are
+    sorted: all windows of the others repeat it, and nothing else can depend on them.
+    """
     size = WINDOW_BYTES
     columns = [pieces.column(c).to_numpy() for c in ("doc_id", "text_hash", "start")]
     texts = pieces.column("piece").to_pylist()
     lengths = np.array([len(t) for t in texts])
-    at = np.cumsum(lengths) - lengths
-    windows = np.concatenate([np.arange(a, a + n - size + 1) for a, n in zip(at, lengths)])
-    found = repeats_earlier(np.frombuffer(b"".join(texts), np.uint8), windows, np.repeat(columns[0], lengths))
+    at, text = np.cumsum(lengths) - lengths, b"".join(texts)
+    last = at + lengths - size + 1
+    begin = chunk_starts(text, at, last)
+    piece = np.searchsorted(at, begin, "right") - 1
+    end, docs = np.minimum(np.append(begin[1:], len(text)), last[piece]), columns[0][piece]
+    chunks = [text[a:b] for a, b in zip(begin.tolist(), (end + size - 1).tolist())]
+    smallest: dict[bytes, int] = {}
+    for chunk, doc in zip(chunks, docs.tolist()):
+        if smallest.get(chunk, doc) >= doc:
+            smallest[chunk] = doc
+    kept = docs == np.array([smallest[chunk] for chunk in chunks])
+
+    sizes = (end - begin + size - 1)[kept]
+    to = np.cumsum(sizes) - sizes
+    starts = np.concatenate([np.arange(a, a + n - size + 1) for a, n in zip(to, sizes)])
+    own = repeats_earlier(np.frombuffer(b"".join([c for c, k in zip(chunks, kept) if k]), np.uint8), starts, np.repeat(docs[kept], sizes))
+    found = [np.arange(a, b) for a, b in zip(begin[~kept], end[~kept])]
+    found = np.sort(np.concatenate([*found, own + (begin[kept] - to)[np.searchsorted(to, own, "right") - 1]]))
     if not len(found):
         return []
     piece = np.searchsorted(at, found, "right") - 1

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -83,11 +84,34 @@ def test_shared_passages_go(docs, rows, kind, group_units):
 def test_difference_cover_ranks_follow_the_text():
     text = np.frombuffer(b"abcabcabcabdabcabcabcabd" * 9 + b"xyz", np.uint8)
     starts = np.arange(len(text) - 50)
-    order = np.array(sorted(starts, key=lambda i: text[i:i + 50].tobytes()))
     docs = np.arange(len(text)) // 24
     want = [i for i in starts if any(docs[j] < docs[i] and (text[j:j + 50] == text[i:i + 50]).all() for j in starts)]
     assert suffix_dedup.repeats_earlier(text, starts, docs).tolist() == want
-    assert len(order) == len(starts)
+    eight = np.ndarray(len(text) + 58, ">u8", text.tobytes() + bytes(66), strides=(1,)).astype(np.uint64)
+    ranks = suffix_dedup.cover_ranks(eight, len(text), 50)[0]
+    cover = [i for i in starts if i % 3]
+    assert sorted(cover, key=lambda i: (ranks[i], i)) == sorted(cover, key=lambda i: (text[i:i + 50].tobytes(), i))
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_blocks_of_copies_and_near_copies(seed):
+    """Invented bytes over small and large alphabets, with passages of about one window that other documents share."""
+    draw = random.Random(seed)
+    letters = b"ab" if seed % 2 else bytes(range(97, 123))
+    text = lambda n: bytes(draw.choices(letters, k=n))
+    shared = [text(n) for n in (49, 50, 51, 700, 1500)]
+    texts = [text(draw.randrange(60)) + draw.choice(shared) + text(draw.randrange(60)) + draw.choice(shared) for _ in range(40)]
+    texts += [texts[3], texts[3], texts[4][:-1], b"a" * 900, b"a" * 901]
+    docs = [draw.randrange(30) for _ in texts]
+    pieces = pa.table({"route": [0] * len(texts), "doc_id": docs, "text_hash": list(range(len(texts))), "start": [7] * len(texts),
+                       "piece": pa.array(texts, pa.binary())})
+    first: dict = {}
+    for doc, t in zip(docs, texts):
+        for k in range(len(t) - 49):
+            first[t[k:k + 50]] = min(doc, first.get(t[k:k + 50], doc))
+    want = [(i, k + 7) for i, (doc, t) in enumerate(zip(docs, texts)) for k in range(len(t) - 49) if first[t[k:k + 50]] < doc]
+    got = [(key, k) for _, key, start, end in suffix_dedup.match_block(pieces) for k in range(start, end - 49)]
+    assert sorted(got) == want
 
 
 def test_rule_ledger_measures(docs, rows):
