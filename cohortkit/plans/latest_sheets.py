@@ -23,7 +23,7 @@ from cohortkit.sources.storage import complete_folders, lasting_folder, run_fold
 from cohortkit.sources.tables import Tables
 
 #: Buckets of a new store. More of them make a load of few sheets cheaper, and files smaller.
-BUCKETS = 64
+BUCKETS = 16
 VERSION_SCHEMA = "bucket int, load string, buckets int, next_contract_id long, next_month_id long"
 TABLES = {
     "exports": T.StructType(CONTRACT_SCHEMA.fields[:2]),
