@@ -5,6 +5,9 @@ most ``max_bits // SEGMENTS`` bits in one of their segments. Every fingerprint i
 therefore stored in a table under each of its segments, and looked up there
 under all values of a small Hamming ball around its own segment. Only what the
 tables return is compared in full.
+
+Both sides of each join here grow with the documents. Fingerprints take little room
+in files but much as a table in memory, so joins sort and merge instead of broadcasting.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ball = F.array(*[F.lit(m).cast("long") for m in _ball(width, max_bits // SEGMENTS)])
     probes = (prints.select(F.col("fingerprint").alias("a"), F.inline(parts)).withColumn("mask", F.explode(ball))
               .select("a", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
-    return (probes.join(table, ["segment", "value"])
+    return (probes.join(table.hint("merge"), ["segment", "value"])
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b").distinct())
 
@@ -96,11 +99,11 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     found = write_table(fingerprints(docs, shingle_words), run_folder(spark, "simhash"))
     prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     parts = connected_components(close_pairs(prints.select("fingerprint"), max_bits), "a", "b")
-    placed = prints.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    placed = prints.join(parts.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component_id", "fingerprint").alias("part"))
     names = placed.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "part").select("fingerprint", "component_id", "part")
-    return found.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "part")
+    named = placed.join(names.hint("merge"), "part").select("fingerprint", "component_id", "part")
+    return found.join(named.hint("merge"), "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "part")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     neighbours below. Both keep the components as they are, and the edges end
     as one star around the smallest node of each component. The loop ends only
     when a full round changes nothing. Edges are checkpointed to the shared
-    folder after each round, so the plan stays short. Returns ``node`` and
+    folder after each round, so the plan stays short. All joins sort and merge, as
+    either side can be too large to broadcast. Returns ``node`` and
     ``component_id`` (the smallest node) for every node but the smallest
     one of each component.
     """
@@ -34,10 +35,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         before = state
         both = now.unionByName(now.select(F.col("to").alias("node"), F.col("node").alias("to")))
         lowest = both.groupBy("node").agg(F.min("to").alias("low"))
-        large = (both.join(lowest, "node").where(F.col("to") > F.col("node"))
+        large = (both.join(lowest.hint("merge"), "node").where(F.col("to") > F.col("node"))
                  .select(F.col("to").alias("node"), F.least("low", "node").alias("to")).distinct())
         lowest = large.groupBy("node").agg(F.min("to").alias("low"))
-        small = large.join(lowest, "node").select(F.when(F.col("to") == F.col("low"), F.col("node"))
+        small = large.join(lowest.hint("merge"), "node").select(F.when(F.col("to") == F.col("low"), F.col("node"))
                                                   .otherwise(F.col("to")).alias("node"), F.col("low").alias("to"))
         now = small.distinct().checkpoint()
     return now.select("node", F.col("to").alias("component_id"))
@@ -52,8 +53,8 @@ def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """
     pairs = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
     first = pairs.groupBy(via).agg(F.min(node).alias("_first"))
-    found = connected_components(pairs.join(first, via), node, "_first").withColumnRenamed("node", node)
+    found = connected_components(pairs.join(first.hint("merge"), via), node, "_first").withColumnRenamed("node", node)
     nodes = edges.select(node).where(F.col(node).isNotNull()).distinct()
-    labels = nodes.join(found, node, "left").withColumn("component_id", F.coalesce("component_id", node))
+    labels = nodes.join(found.hint("merge"), node, "left").withColumn("component_id", F.coalesce("component_id", node))
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component_id").select(node, "component_id", "component_size")
+    return labels.join(sizes.hint("merge"), "component_id").select(node, "component_id", "component_size")

@@ -163,6 +163,12 @@ def test_one_row_is_left_of_near_duplicates_without_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [(4, "k l m n"), (None, "a b c d"), (None, "p q r s")]
 
 
+def test_near_duplicates_meet_without_broadcasts(docs):
+    found = simhash.fingerprints(docs)
+    for frame in (simhash.close_pairs(found), simhash.near_duplicate_groups(docs)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_go_with_their_later_windows(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\n\ny", "a\nb\nz", "p\nq\nr\np\nq\nr", None, "a\nb\nc"]
     done = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
