@@ -116,7 +116,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     first = _groups(docs, shingle_words, max_bits).groupBy("part").agg(F.min(order).alias("first"))
     keys = first.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
-    return unpacked(packed(docs).join(keys, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
+    return unpacked(packed(docs).join(keys.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:

@@ -165,7 +165,7 @@ def test_one_row_is_left_of_near_duplicates_without_ids(spark):
 
 def test_near_duplicates_meet_without_broadcasts(docs):
     found = simhash.fingerprints(docs)
-    for frame in (simhash.close_pairs(found), simhash.near_duplicate_groups(docs)):
+    for frame in (simhash.close_pairs(found), simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs)):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
 
 
