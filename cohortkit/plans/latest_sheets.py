@@ -79,6 +79,7 @@ class LatestSheets:
         touched = {r.bucket for r in new.select("bucket").distinct().collect()}
         if not touched:
             return touched
+        load.deal_out(new)
         base = max(self.next_contract_id, next_key((existing_contracts, "contract_id")))
         month_base = max(self.next_month_id, next_key((existing_months, "contract_month_id")))
         offsets = write_table(dense_offsets(new, EXPORT_KEYS, ["n_records", "n_month_cells"]), run_folder(spark, "newer_offsets"))

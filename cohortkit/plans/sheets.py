@@ -35,6 +35,8 @@ ATTRIBUTES = (RESUMIDO, STATUS, DATA, ESCRITORIO)
 #: First data row, and first month column (0-based).
 FIRST_DATA_ROW = 4
 FIRST_MONTH_COLUMN = 4
+#: Month cells that one task of a load turns into rows, on average.
+PARTITION_CELLS = 1 << 18
 
 PROBLEMS = ("missing_column", "missing_header", "duplicate_header", "short_column", "bad_year", "bad_month",
             "bad_date")
@@ -184,19 +186,26 @@ class SheetLoad:
 
     ``layout`` has one short row per export. Grids stay where they are read:
     each is cut into records and month cells there, and only these meet the layout.
+    They are dealt out by export before copies are told apart. Otherwise, a task would
+    hold all cells of the files it reads, and short files can have very many.
     """
 
     def __init__(self, grids: DataFrame):
         self.grids = grids
+        self.partitions: list[int] = []
         self.layout = export_layout(export_columns(grids))
 
     def valid(self) -> DataFrame:
         return self.layout.where(F.size("problems") == 0)
 
+    def deal_out(self, layout: DataFrame) -> None:
+        """Use as many tasks as the month cells of ``layout``, which should be a written table, call for."""
+        self.partitions = [1 + (layout.agg(F.sum("n_month_cells")).first()[0] or 0) // PARTITION_CELLS]
+
     def _of(self, layout: DataFrame | None, rows: DataFrame) -> DataFrame:
         """``rows`` of the exports in ``layout`` (valid ones by default), each with what the layout says."""
         layout = self.valid() if layout is None else layout
-        return rows.join(layout.select(*EXPORT_KEYS, "n_records", "columns"), EXPORT_KEYS)
+        return rows.repartition(*self.partitions, *EXPORT_KEYS).join(layout.select(*EXPORT_KEYS, "n_records", "columns"), EXPORT_KEYS)
 
     def records(self, layout: DataFrame | None = None) -> DataFrame:
         """One row per record of the exports in ``layout`` (valid ones by default).
@@ -321,6 +330,7 @@ def numbered_load(load: SheetLoad, new: DataFrame, base: int, month_base: int) -
     ``new`` is part of the load's layout. Ids start at ``base`` and ``month_base``.
     """
     valid = new.where(F.size("problems") == 0)
+    load.deal_out(valid)
     offsets = write_table(dense_offsets(valid, EXPORT_KEYS, ["n_records", "n_month_cells"]), run_folder(new.sparkSession, "new_offsets"))
     exports = new.join(offsets, EXPORT_KEYS, "left").select(
         *EXPORT_KEYS, "problems", F.col("n_records").cast("long").alias("n_records"), "n_month_cells",

@@ -223,6 +223,14 @@ def test_loads_shuffle_no_grids(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
 
 
+def test_cells_are_dealt_out_before_copies_are_told_apart(spark, sf0001):
+    load = S.SheetLoad(read_sheet_grids(spark, sf0001))
+    for frame, column in ((load.records(), "r"), (load.month_cells(), "value")):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        dealt = [at for at, line in enumerate(plan) if "RepartitionByExpression" in line and f" {column}#" in plan[at + 1]]
+        assert dealt and not any("Aggregate" in line for line in plan[dealt[0]:dealt[0] + 3])
+
+
 def test_a_row_inserted_at_the_top_is_the_only_change(spark):
     # An invented record, put before those of the golden sheet.
     later = [[*c[:4], new, *c[4:]] for c, new in zip(GOLDEN, ["Novo", "Ativo", "02/12/2017", "Norte", "6", "7", "8"])]
