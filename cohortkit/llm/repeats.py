@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ from cohortkit.sources.storage import run_folder, write_table
 
 #: Bits of the filter that spares most unshared anchors the second shuffle. It may fill up; results don't depend on it.
 FILTER_BITS = 1 << 28
+#: Text that is compared at a time, about, unless one group has more.
+MATCH_BYTES = 1 << 20
 PIECES = "route long, doc_id long, text_hash long, start int, piece binary"
 SPANS = "doc_id long, text_hash long, start int, end int"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -190,11 +193,23 @@ def _hashed_repeats(pieces: DataFrame, units: Units) -> DataFrame:
             .select("doc_id", "text_hash", "start", (F.col("start") + units.window).alias("end")))
 
 
+def whole_groups(pieces: pa.Table, size: int) -> Iterator[pa.Table]:
+    """Cuts ``pieces``, sorted by ``route``, into parts of about ``size`` bytes that keep each group whole."""
+    routes = pieces.column("route").to_numpy()
+    ends = np.append(np.flatnonzero(np.diff(routes)) + 1, len(routes))
+    filled = np.cumsum(pc.binary_length(pieces.column("piece")).to_numpy().astype(np.int64))[ends - 1] // size
+    start = 0
+    for end in ends[np.append(np.flatnonzero(np.diff(filled)), len(ends) - 1)].tolist():
+        yield pieces.slice(start, end - start)
+        start = end
+
+
 def repeated_spans(docs: DataFrame, packed: DataFrame, units: Units, match: Callable) -> DataFrame:
     """Spans of units, for each document, that windows of documents with a smaller id cover.
 
     ``match`` takes the pieces of whole groups, in the order of ``route`` and
-    ``doc_id``, and returns their spans. Rows without an id have no spans.
+    ``doc_id``, and returns their spans. It gets few groups at a time, since it may
+    need many times their size in memory. Rows without an id have no spans.
     """
     pieces = shared_pieces(docs, packed, units)
     small = pieces.where("route is not null")
@@ -202,7 +217,8 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, units: Units, match: Call
     buckets = 1 + size // (units.group_units * (1 if units.anchor > 8 else 6))
 
     def run(table: pa.Table) -> pa.Table:
-        rows = match(table.sort_by([("route", "ascending"), ("doc_id", "ascending")]))
+        table = table.sort_by([("route", "ascending"), ("doc_id", "ascending")])
+        rows = [span for part in whole_groups(table, MATCH_BYTES) for span in match(part)]
         kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
         columns = list(zip(*rows)) or [()] * 4
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],

@@ -81,6 +81,13 @@ def test_shared_passages_go(docs, rows, kind, group_units):
     assert found == cut(rows, units.split, units.join, units.window)
 
 
+def test_groups_are_compared_a_few_at_a_time():
+    routes = [1, 1, 2, 3, 3, 3, 4, 9]
+    pieces = pa.table({"route": routes, "piece": pa.array([b"x" * 10] * len(routes), pa.binary())})
+    parts = [part.column("route").to_pylist() for part in repeats.whole_groups(pieces, 25)]
+    assert parts == [[1, 1], [2], [3, 3, 3, 4], [9]]
+
+
 def test_difference_cover_ranks_follow_the_text():
     text = np.frombuffer(b"abcabcabcabdabcabcabcabd" * 9 + b"xyz", np.uint8)
     starts = np.arange(len(text) - 50)
