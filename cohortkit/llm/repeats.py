@@ -8,7 +8,8 @@ the windows with such an anchor go, as text, to the group of the first document
 that has it. All occurrences of a window meet there, and neighbouring windows
 mostly go to the same group and stay in one piece.
 
-A group above a size limit would be too much for one task. Its windows are
+A group above a size limit would be too much for one task, so it is split into one
+group for each anchor. Where a single anchor is above the limit, its windows are
 compared by their 128-bit hashes instead, again by grouping.
 """
 
@@ -33,6 +34,8 @@ from cohortkit.sources.storage import run_folder, write_table
 FILTER_BITS = 1 << 28
 #: Text that is compared at a time, about, unless one group has more.
 MATCH_BYTES = 1 << 20
+#: Documents that are looked at together, about, in bytes.
+BATCH_BYTES = 1 << 22
 PIECES = "route long, doc_id long, text_hash long, start int, piece binary"
 SPANS = "doc_id long, text_hash long, start int, end int"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -40,10 +43,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Units:
-    """How a text is cut into units: ``split`` to units, ``hashes`` of them, and ``join`` back to bytes."""
+    """How a text is cut into units: ``split`` to units, ``runs`` (a hash of each ``anchor`` units in a row), ``join`` back to bytes."""
 
     split: Callable
-    hashes: Callable
+    runs: Callable
     join: Callable
     window: int
     #: Units in an anchor, a power of two.
@@ -59,20 +62,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def window_anchors(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
-    """The anchor of each window over units with the given hashes."""
-    if len(hashes) < window:
-        return np.empty(0, np.uint64)
-    runs, size = hashes, 1
-    while size < anchor:
-        runs = mixed(runs[:-size] * _ODD + runs[size:])
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length`` units in a row, a power of two, from hashes of the units."""
+    size = 1
+    while size < length:
+        hashes = mixed(hashes[:-size] * _ODD + hashes[size:])
         size *= 2
+    return hashes
+
+
+def window_anchors(parts, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of a text whose anchor differs from that of the window before, and these anchors."""
+    if len(parts) < units.window:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    runs = units.runs(parts)
     # The smallest of ``width`` neighbours, from two overlapping halves.
-    width, size = window - anchor + 1, 1
+    width, size = units.window - units.anchor + 1, 1
     while size * 2 <= width:
         runs = np.minimum(runs[:-size], runs[size:])
         size *= 2
-    return np.minimum(runs[:len(runs) - (width - size)], runs[width - size:])
+    anchors = np.minimum(runs[:len(runs) - (width - size)], runs[width - size:])
+    firsts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
+    # The smallest hashes are all small numbers; a product with an odd one spreads them evenly.
+    return firsts, anchors[firsts] * _ODD
 
 
 def _compressed(docs: DataFrame) -> DataFrame:
@@ -87,23 +99,71 @@ def unpack(packed: bytes | None) -> bytes:
     return b"" if packed is None else zstandard.decompress(packed)
 
 
-def anchor_rows(docs: DataFrame, units: Units, bits: np.ndarray | None = None) -> DataFrame:
-    """One row for each different anchor of each document; with ``bits``, only those that the filter lets through."""
-    held = None if bits is None else docs.sparkSession.sparkContext.broadcast(bits)
+def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``BATCH_BYTES``, since what is found in a batch takes many times its size in memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _batch_anchors(batch: pa.RecordBatch, units: Units) -> list[np.ndarray]:
+    """The different anchors of each text in ``batch``."""
+    return [np.unique(window_anchors(units.split((text.as_py() or "").encode("utf-8", "surrogatepass")), units)[1])
+            for text in batch.column("text")]
+
+
+def shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
+    """Anchors of documents with different ids: ``anchor``, ``first_id`` (the smallest id) and ``n`` (how many rows have it).
+
+    Anchors are dealt into ranges. A batch of documents sends one packed row to each, in
+    which an anchor stands once, however many of these documents have it.
+    """
+    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = {"anchor": np.uint64, "first_id": np.int64, "more": np.int64, "n": np.int64}
+
+    def grouped(anchor: np.ndarray, first: np.ndarray, last: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(anchor)
+        anchor = anchor[order]
+        at = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        return [anchor[at], np.minimum.reduceat(first[order], at), np.maximum.reduceat(last[order], at), np.add.reduceat(n[order], at)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, sizes = [], []
-            for text in batch.column("text"):
-                parts = units.split((text.as_py() or "").encode("utf-8", "surrogatepass"))
-                anchors = np.unique(window_anchors(units.hashes(parts), units.window, units.anchor))
-                if held is not None:
-                    at = (anchors % np.uint64(FILTER_BITS)).astype(np.int64)
-                    anchors = anchors[held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
-                found.append(anchors)
-                sizes.append(len(anchors))
-            found = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
-            ids, keys = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc_id", "text_hash"))
+        for batch in _smaller(batches):
+            found = _batch_anchors(batch, units)
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
+            if not len(ids):
+                continue
+            anchor, first, last, n = grouped(np.concatenate(found), ids, ids, np.ones(len(ids), np.int64))
+            place = ((anchor >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+            edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]
+            # As most anchors have one document, the differences of ids are mostly zeros, which compress well.
+            packed = [[c[a:b].tobytes() for a, b in zip(edges, edges[1:])] for c in (anchor, first, last - first, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(place[edges[:-1]]), *[pa.array(c, pa.binary()) for c in packed]],
+                                             names=["range", *kinds])
+
+    def merge(table: pa.Table) -> pa.Table:
+        anchor, first, more, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in kinds.items())
+        anchor, first, last, n = grouped(anchor, first, first + more, n)
+        shared = first < last
+        return pa.table({"anchor": anchor[shared].view(np.int64), "first_id": first[shared], "n": n[shared]})
+    packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "range int, anchor binary, first_id binary, more binary, n binary")
+    return packed.groupBy("range").applyInArrow(merge, "anchor long, first_id long, n long")
+
+
+def anchor_rows(docs: DataFrame, units: Units, bits: np.ndarray) -> DataFrame:
+    """One row for each different anchor of each document that the filter ``bits`` lets through."""
+    held = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _smaller(batches):
+            found = _batch_anchors(batch, units)
+            ids, keys = (np.repeat(batch.column(c).to_numpy(), [len(f) for f in found]) for c in ("doc_id", "text_hash"))
+            found = np.concatenate([np.empty(0, np.uint64), *found])
+            at = (found % np.uint64(FILTER_BITS)).astype(np.int64)
+            through = held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+            found, ids, keys = found[through].view(np.int64), ids[through], keys[through]
             for at in range(0, len(found), 100_000):
                 part = slice(at, at + 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(found[part]), pa.array(ids[part]), pa.array(keys[part])],
@@ -129,47 +189,49 @@ def anchor_filter(shared: DataFrame) -> np.ndarray:
 def shared_pieces(docs: DataFrame, packed: DataFrame, units: Units) -> DataFrame:
     """The parts of documents whose windows may repeat elsewhere, each with the group in which to compare it.
 
-    ``route`` is null for parts of groups above the size limit.
+    ``route`` is null for parts whose anchor alone is above the size limit.
     """
     spark = docs.sparkSession
-    shared = write_table(
-        anchor_rows(docs, units).groupBy("anchor").agg(
-            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n"))
-        .where("first_id < last_id"), run_folder(spark, "anchors"))
+    shared = write_table(shared_anchors(docs, units), run_folder(spark, "anchors"))
     # On average, half as many windows as fit beside an anchor share it.
     limit = 2 * units.group_units // (units.window - units.anchor + 2)
     large = shared.groupBy("first_id").agg(F.sum("n").alias("n")).where(F.col("n") > limit).select(
         "first_id", F.lit(True).alias("large"))
-    routed = shared.join(large, "first_id", "left").select("anchor", F.when(F.col("large").isNull(), F.col("first_id")).alias("route"))
+    routed = shared.join(large, "first_id", "left").select("anchor", F.when(F.col("large").isNull(), F.col("first_id")).when(
+        F.col("n") <= limit, F.col("anchor")).alias("route"))
     mine = (anchor_rows(docs, units, anchor_filter(shared)).join(routed, "anchor").groupBy("doc_id", "text_hash")
             .agg(F.collect_list(F.struct("anchor", "route")).alias("shared")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, key, text, shared in zip(*batch.columns):
-                fields = shared.values.flatten()
-                anchors, routes = fields[0].to_numpy().view(np.uint64), fields[1]
-                order = np.argsort(anchors)
-                parts = units.split(unpack(text.as_py()))
-                own = window_anchors(units.hashes(parts), units.window, units.anchor)
+        for batch in _smaller(batches):
+            lists = batch.column("shared")
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy()).tolist()
+            anchors, routes = lists.flatten().flatten()
+            anchors, alone = anchors.to_numpy().view(np.uint64), routes.is_null().to_numpy(zero_copy_only=False)
+            routes = routes.fill_null(0).to_numpy()
+            to, apart, starts, pieces = [], [], [], []
+            for text, a, b in zip(batch.column("packed").to_pylist(), [0, *ends], ends):
+                parts = units.split(unpack(text))
                 # Neighbouring windows mostly have the same anchor, which is looked up once for all of them.
-                firsts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1])
-                at = order[np.minimum(np.searchsorted(anchors, own[firsts], sorter=order), len(order) - 1)]
-                # The number of each window's group, -2 for none. The name -1 stands for all large groups.
-                numbers, names = pd.factorize(routes.fill_null(-1).to_numpy())
-                to = np.where(anchors[at] == own[firsts], numbers[at], -2)
-                edges = np.concatenate([[0], np.flatnonzero(to[1:] != to[:-1]) + 1])
-                ends = [*firsts[edges[1:]].tolist(), len(own)]
-                for start, end, group in zip(firsts[edges].tolist(), ends, to[edges].tolist()):
-                    if group != -2:
-                        route = int(names[group])
-                        rows.append((None if route == -1 else route, doc_id.as_py(), key.as_py(), start,
-                                     units.join(parts[start:end + units.window - 1])))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             names=["route", "doc_id", "text_hash", "start", "piece"])
+                firsts, own = window_anchors(parts, units)
+                order = a + np.argsort(anchors[a:b])
+                at = order[np.minimum(np.searchsorted(anchors[order], own), b - a - 1)]
+                known = anchors[at] == own
+                # Whether a window may repeat, and whether its anchor is above the size limit.
+                route, kind = routes[at] * known, known * (1 + alone[at])
+                edges = np.concatenate([[0], np.flatnonzero((route[1:] != route[:-1]) | (kind[1:] != kind[:-1])) + 1])
+                last = np.append(firsts[edges[1:]], len(parts) - units.window + 1)
+                edges, last = edges[known[edges]], last[known[edges]]
+                to.append(route[edges])
+                apart.append(kind[edges] == 2)
+                starts.append(firsts[edges])
+                pieces += [units.join(parts[i:j + units.window - 1]) for i, j in zip(starts[-1].tolist(), last.tolist())]
+            if pieces:
+                ids, keys = (np.repeat(batch.column(c).to_numpy(), [len(s) for s in starts]) for c in ("doc_id", "text_hash"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(to), mask=np.concatenate(apart)), pa.array(ids), pa.array(keys),
+                     pa.array(np.concatenate(starts).astype(np.int32)), pa.array(pieces, pa.binary())],
+                    names=["route", "doc_id", "text_hash", "start", "piece"])
     found = packed.join(mine, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "packed", "shared")
     return write_table(found.mapInArrow(run, PIECES), run_folder(spark, "pieces"))
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.repeats import Units, cut_repeats
+from cohortkit.llm.repeats import Units, cut_repeats, run_hashes
 from cohortkit.llm.tables import read_table
 
 WINDOW_WORDS = 13
@@ -107,7 +107,8 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for w in words]), np.uint64)
 
 
-WORDS = Units(split=bytes.split, hashes=_hashes, join=b" ".join, window=WINDOW_WORDS, anchor=4, group_units=1 << 19)
+WORDS = Units(split=bytes.split, runs=lambda words: run_hashes(_hashes(words), 4), join=b" ".join, window=WINDOW_WORDS, anchor=4,
+              group_units=1 << 19)
 
 
 def dedup_passages(docs: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def may_repeat(starts: np.ndarray, alone: np.ndarray, known: int, size: int) ->
 
 def sort_bucket(starts: np.ndarray, eight: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """``starts`` in the order of their suffixes."""
-    starts = starts[np.argsort(eight[starts], kind="stable")]
+    starts = starts[np.argsort(eight[starts])]
     first = eight[starts]
     new = np.concatenate([[True], first[1:] != first[:-1]])
     tie = np.cumsum(new) << 32
@@ -88,7 +88,7 @@ def sort_bucket(starts: np.ndarray, eight: np.ndarray, ranks: np.ndarray) -> np.
         for r in range(3):
             step = STEPS[r][s]
             place[kinds[r]] += np.searchsorted(ordered[step], tie[kinds[r]] + ranks[starts[kinds[r]] + step])
-    return starts[np.argsort(place, kind="stable")]
+    return starts[np.argsort(place)]
 
 
 def repeats_earlier(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, size: int = WINDOW_BYTES) -> np.ndarray:
@@ -115,6 +115,11 @@ def repeats_earlier(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, size
     return np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def chunk_starts(text: bytes, first: np.ndarray, last: np.ndarray, size: int = WINDOW_BYTES) -> np.ndarray:
     """Where to cut the windows of pieces into chunks: at each piece's first window, and where the next eight bytes say so.
 
@@ -150,10 +155,10 @@ def match_block(pieces: pa.Table) -> list[tuple[int, int, int, int]]:
 
     sizes = (end - begin + size - 1)[kept]
     to = np.cumsum(sizes) - sizes
-    starts = np.concatenate([np.arange(a, a + n - size + 1) for a, n in zip(to, sizes)])
+    starts = _ranges(to, sizes - size + 1)
     own = repeats_earlier(np.frombuffer(b"".join([c for c, k in zip(chunks, kept) if k]), np.uint8), starts, np.repeat(docs[kept], sizes))
-    found = [np.arange(a, b) for a, b in zip(begin[~kept], end[~kept])]
-    found = np.sort(np.concatenate([*found, own + (begin[kept] - to)[np.searchsorted(to, own, "right") - 1]]))
+    found = np.sort(np.concatenate([_ranges(begin[~kept], (end - begin)[~kept]),
+                                    own + (begin[kept] - to)[np.searchsorted(to, own, "right") - 1]]))
     if not len(found):
         return []
     piece = np.searchsorted(at, found, "right") - 1
@@ -165,10 +170,19 @@ def match_block(pieces: pa.Table) -> list[tuple[int, int, int, int]]:
                     (found[last] + shift + size).tolist()))
 
 
-_BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
+def sixteen_hashes(text: bytes) -> np.ndarray:
+    """A hash of each 16 bytes in a row, from two numbers of eight bytes."""
+    eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).copy()
+    hashes = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(32)
+    hashes += eight[8:]
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes
+
 
-BYTES = Units(split=bytes, hashes=lambda text: _BYTE_HASHES[np.frombuffer(text, np.uint8)], join=bytes,
-              window=WINDOW_BYTES, anchor=16, group_units=1 << 22)
+BYTES = Units(split=bytes, runs=sixteen_hashes, join=bytes, window=WINDOW_BYTES, anchor=16, group_units=1 << 22)
 
 
 def dedup_bytes(docs: DataFrame) -> DataFrame:

@@ -81,6 +81,18 @@ def test_shared_passages_go(docs, rows, kind, group_units):
     assert found == cut(rows, units.split, units.join, units.window)
 
 
+def test_large_groups_are_split_by_anchor(spark):
+    """Ten invented passages stand in one document, and each of them in another one, too."""
+    draw = random.Random(1)
+    passages = ["".join(draw.choices("abcdefgh", k=60)) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(["".join(passages), *passages])), "doc_id long, text string")
+    units = dataclasses.replace(suffix_dedup.BYTES, group_units=180)
+    shared = repeats.shared_anchors(docs, units).collect()
+    assert {(r.first_id, r.n) for r in shared} == {(0, 2)} and len({r.anchor for r in shared}) == len(shared) >= 10
+    pieces = repeats.shared_pieces(docs, repeats._compressed(docs), units).collect()
+    assert {r.doc_id for r in pieces} == set(range(11)) and {r.route for r in pieces} == {r.anchor for r in shared}
+
+
 def test_groups_are_compared_a_few_at_a_time():
     routes = [1, 1, 2, 3, 3, 3, 4, 9]
     pieces = pa.table({"route": routes, "piece": pa.array([b"x" * 10] * len(routes), pa.binary())})
